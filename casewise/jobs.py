@@ -6,12 +6,22 @@ session and the folder holding the tables (``<folder>/<table>.parquet``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casewise import config
-from casewise.operators import enrich, marts, reports, staging
+from casewise.operators import enrich, feed, marts, merge, reconcile, reports, staging
+from casewise.plans import build, outputs, refresh
+from casewise.plans.checks import QualityChecks
 from casewise.plans.layers import ModelLayers
-from casewise.sources.tables import read_table
+from casewise.plans.sync import SyncInputs, SyncResult, compute_sync, run_incremental_sync
+from casewise.session import new_job_dir
+from casewise.sources import exports, landing, snapshots
+from casewise.sources import ledger as ledger_source
+from casewise.sources.tables import read_table, table_path
+from casewise.streaming import sync as streaming_sync
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,3 +166,275 @@ def backlog_top_agencies(spark: SparkSession, folder: str) -> DataFrame:
 def resolution_by_agency_min(spark: SparkSession, folder: str,
                              min_n: int = config.REPORT_MIN_N) -> DataFrame:
     return reports.resolution_by_agency(layers(spark, folder).resolution, min_n)
+
+
+# Feed handling and the incremental load.
+
+# The load window and resume cursor of the scan, keyset-page and sample jobs.
+SCAN_WINDOW_START = "2030-10-16T00:00:00"
+SCAN_CURSOR = ("2030-11-14T01:52:00.000Z", "10000000")
+# The clock of the retention, sample, profile and landing-housekeeping jobs.
+JOB_NOW = dt.datetime(2030, 11, 15, 6, 30, 0)
+
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_rows")
+
+
+def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_deliveries")
+
+
+def raw_projection(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.raw_projection(_feed(spark, folder))
+
+
+def keyset_scan(spark: SparkSession, folder: str, window_start: str = SCAN_WINDOW_START,
+                cursor: tuple[str, str] | None = SCAN_CURSOR) -> DataFrame:
+    return feed.keyset_scan(_feed(spark, folder), window_start, cursor)
+
+
+def keyset_batches(spark: SparkSession, folder: str, page_size: int = config.PAGE_SIZE) -> DataFrame:
+    return feed.keyset_batches(keyset_scan(spark, folder), page_size)
+
+
+def stale_batch_gate(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.stale_batch_gate(_deliveries(spark, folder))
+
+
+def dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.dedupe_latest(feed.landed_rows(_feed(spark, folder), _deliveries(spark, folder)))
+
+
+def redelivery_count(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.redelivery_count(feed.landed_rows(_feed(spark, folder), _deliveries(spark, folder)))
+
+
+def landing_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every used delivery under a new landing folder and read it back."""
+    landing_dir = f"{new_job_dir(spark, 'landing')}/landing"
+    landing.land_pages(feed.landed_rows(_feed(spark, folder), _deliveries(spark, folder)), landing_dir)
+    return landing.read_landed(spark, landing_dir)
+
+
+def landing_prune(spark: SparkSession, folder: str, now: dt.datetime = JOB_NOW,
+                  keep_days: int = config.LANDING_KEEP_DAYS) -> DataFrame:
+    runs = read_table(spark, folder, "extract_runs").select("run_id").unionByName(
+        _deliveries(spark, folder).select("run_id"))
+    return landing.expired_runs(runs, now, keep_days)
+
+
+def _sync(spark: SparkSession, folder: str, prune: bool = True) -> SyncResult:
+    return compute_sync(spark, SyncInputs.from_folder(spark, folder), prune=prune)
+
+
+def upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all pending runs without retention and write the merged table."""
+    out = f"{new_job_dir(spark, 'upsert')}/warehouse"
+    _sync(spark, folder, prune=False).table.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def merge_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _sync(spark, folder).page_counts
+
+
+def cursor_advance(spark: SparkSession, folder: str) -> DataFrame:
+    return _sync(spark, folder).state_rows
+
+
+def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return _sync(spark, folder).ledger_rows
+
+
+def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the pending runs, writing landing, table, state and ledger."""
+    out = run_incremental_sync(spark, SyncInputs.from_folder(spark, folder), new_job_dir(spark, "sync"))
+    return out.table
+
+
+def retention_prune(spark: SparkSession, folder: str, now: dt.datetime = JOB_NOW,
+                    days: int = config.RETENTION_DAYS) -> DataFrame:
+    """Delete rows created before the window; write the kept table."""
+    kept, deleted = merge.retention_prune(_raw(spark, folder), merge.window_start_for(now, days))
+    kept.write.parquet(f"{new_job_dir(spark, 'retention')}/warehouse")
+    return deleted.select("unique_key", "created_date")
+
+
+def systematic_sample(spark: SparkSession, folder: str, now: dt.datetime = JOB_NOW,
+                      window_days: int = config.RETENTION_DAYS, limit: int = config.SAMPLE_LIMIT) -> DataFrame:
+    """Keys ending in 00 within the window, in cursor order; fails at ``limit`` rows."""
+    window_start = merge.window_start_for(now, window_days).strftime("%Y-%m-%dT%H:%M:%S")
+    sample = feed.systematic_sample(_raw(spark, folder), window_start)
+    n = sample.count()
+    if n >= limit:
+        raise ValueError(f"the sample holds {n} rows, at or above the limit of {limit}")
+    snapshots.write_envelope(sample, f"{new_job_dir(spark, 'sample')}/envelope",
+                             "warehouse", "unique_key ends with 00", now.strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return sample
+
+
+def update_batch_profile(spark: SparkSession, folder: str, now: dt.datetime = JOB_NOW,
+                         days: int = config.PROFILE_DAYS) -> DataFrame:
+    since = (now.date() - dt.timedelta(days=days)).strftime("%Y-%m-%dT00:00:00")
+    return feed.update_batch_profile(_feed(spark, folder), since)
+
+
+def json_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.envelope_rows(read_table(spark, folder, "feed_snapshots"))
+
+
+def additive_schema_upgrade(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger_source.read_ledger(spark, [table_path(folder, "extract_runs")])
+
+
+# Reconciliation.
+
+def _live_window(spark: SparkSession, folder: str):
+    return reconcile.latest_live_run(read_table(spark, folder, "extract_runs")).select("window_start").scalar()
+
+
+def key_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.key_diff(_raw(spark, folder), read_table(spark, folder, "source_keys"),
+                              _live_window(spark, folder))
+
+
+def daily_count_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.daily_count_diff(_raw(spark, folder), read_table(spark, folder, "source_keys"),
+                                      _live_window(spark, folder))
+
+
+def reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    summary = reconcile.reconciliation_summary(
+        _raw(spark, folder), read_table(spark, folder, "source_keys"), read_table(spark, folder, "extract_runs"))
+    stamped = summary.select("*", F.current_timestamp().cast("timestamp_ntz").alias("checked_at_utc"))
+    exports.write_json(stamped, f"{new_job_dir(spark, 'reconciliation')}/summary")
+    return summary
+
+
+def post_sync_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    result = _sync(spark, folder)
+    window_start = F.lit(result.runs[-1].window_start_text)
+    return reconcile.key_diff(result.table, read_table(spark, folder, "source_keys"), window_start)
+
+
+# Quality checks.
+
+def checks(spark: SparkSession, folder: str) -> QualityChecks:
+    return QualityChecks(layers(spark, folder), read_table(spark, folder, "extract_runs"),
+                         read_table(spark, folder, "source_keys"))
+
+
+def publication_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return checks(spark, folder).lag
+
+
+def freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return checks(spark, folder).freshness
+
+
+def complete_days(spark: SparkSession, folder: str) -> DataFrame:
+    return checks(spark, folder).complete_days
+
+
+def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return checks(spark, folder).volume_anomalies
+
+
+def volume_check(spark: SparkSession, folder: str) -> DataFrame:
+    return checks(spark, folder).volume_check
+
+
+def duplicate_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return checks(spark, folder).duplicate_rate
+
+
+def source_count(spark: SparkSession, folder: str) -> DataFrame:
+    return checks(spark, folder).source_count
+
+
+def late_arriving(spark: SparkSession, folder: str) -> DataFrame:
+    return checks(spark, folder).late_arriving
+
+
+def closed_before_created(spark: SparkSession, folder: str) -> DataFrame:
+    return checks(spark, folder).closed_before_created
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The six checks as one report, also written as JSON and Markdown."""
+    c = checks(spark, folder)
+    report = c.report()
+    outputs.write_quality_report(spark, report, c.run_stamp(), new_job_dir(spark, "quality"))
+    return report
+
+
+# Constraints.
+
+def _constraint(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return build.constraints(layers(spark, folder))[name][1]
+
+
+def expect_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return _constraint(spark, folder, "expect_not_null")
+
+
+def expect_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return _constraint(spark, folder, "expect_unique")
+
+
+def expect_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    return _constraint(spark, folder, "expect_accepted_values_error").unionByName(
+        _constraint(spark, folder, "expect_accepted_values_warn"))
+
+
+def expect_volume_reconciles(spark: SparkSession, folder: str) -> DataFrame:
+    return _constraint(spark, folder, "expect_volume_reconciles")
+
+
+def expect_backlog_reconciles(spark: SparkSession, folder: str) -> DataFrame:
+    return _constraint(spark, folder, "expect_backlog_reconciles")
+
+
+def expect_grain_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return _constraint(spark, folder, "expect_grain_unique")
+
+
+def expect_median_censoring(spark: SparkSession, folder: str) -> DataFrame:
+    return _constraint(spark, folder, "expect_median_censoring")
+
+
+def expect_quantiles_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    return _constraint(spark, folder, "expect_quantiles_ordered")
+
+
+# Builds, exports and the nightly job.
+
+def mart_materialize(spark: SparkSession, folder: str) -> DataFrame:
+    lay = layers(spark, folder)
+    build.materialize_marts(spark, lay, new_job_dir(spark, "marts"))
+    return build.relation_counts(spark, stored=True)
+
+
+def model_build(spark: SparkSession, folder: str) -> DataFrame:
+    result = build.model_build(spark, layers(spark, folder), new_job_dir(spark, "build"))
+    return result.counts
+
+
+def json_export(spark: SparkSession, folder: str) -> DataFrame:
+    c = checks(spark, folder)
+    return outputs.export_datasets(spark, c, new_job_dir(spark, "export"))
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.nightly_refresh(spark, folder, new_job_dir(spark, "nightly"))
+
+
+def window_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.window_backfill(spark, folder, JOB_NOW)
+
+
+def stream_sync(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_sync.stream_sync(
+        spark, _raw(spark, folder), table_path(folder, "feed_rows"), _deliveries(spark, folder),
+        new_job_dir(spark, "stream"))

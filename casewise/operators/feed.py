@@ -204,14 +204,16 @@ def update_batch_profile(rows: DataFrame, since: str, top: int = 10) -> DataFram
     largest = batches.orderBy(F.desc("n_rows"), F.asc("_sys_updated_at")).limit(top)
     ordered = largest.agg(F.sort_array(F.collect_list(F.struct(
         (-F.col("n_rows")).alias("_rank"), F.col("_sys_updated_at").alias("updated_at"),
-        F.col("n_rows").alias("n_rows"))))).scalar()
-    top_list = F.transform(ordered, lambda s: F.struct(s["updated_at"].alias("updated_at"),
-                                                       s["n_rows"].alias("n_rows")))
-    top_total = F.aggregate(top_list, F.lit(0).cast("bigint"), lambda acc, s: acc + s["n_rows"])
+        F.col("n_rows").alias("n_rows")))).alias("_t"))
+    top_list = ordered.select(F.transform("_t", lambda s: F.struct(
+        s["updated_at"].alias("updated_at"), s["n_rows"].alias("n_rows"))).alias("top_batches"))
     totals = batches.agg(F.count(F.lit(1)).alias("n_batches"),
                          F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
-    return totals.select(
-        "n_batches", "n_rows", top_list.alias("top_batches"),
-        round_exact(F.try_divide(top_total.cast("double"), F.col("n_rows").cast("double")), 4)
-        .alias("top_share"),
+    n_rows = totals.select("n_rows").scalar()
+    top_total = F.aggregate("top_batches", F.lit(0).cast("bigint"), lambda acc, s: acc + s["n_rows"])
+    return top_list.select(
+        totals.select("n_batches").scalar().alias("n_batches"),
+        n_rows.alias("n_rows"),
+        "top_batches",
+        round_exact(F.try_divide(top_total.cast("double"), n_rows.cast("double")), 4).alias("top_share"),
     )
