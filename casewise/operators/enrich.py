@@ -1,8 +1,9 @@
 """Enriched layer: the data's own snapshot clock, lifecycle flags and durations.
 
 The snapshot clock is the latest UTC creation time in the data, not the wall
-clock, so ages are reproducible. It is a one-row aggregate attached as a scalar
-subquery: computed once, then read as a constant by every task.
+clock, so ages are reproducible. It is a one-row aggregate, computed first and
+then attached to every row as a constant, which keeps the enriched plan a
+plain projection that filters on it can be pushed through.
 """
 
 from __future__ import annotations
@@ -50,8 +51,14 @@ def resolution_hours(staged: DataFrame) -> DataFrame:
     return staged.select("unique_key", resolution_hours_expr().alias("resolution_hours"))
 
 
+def snapshot_value(staged: DataFrame):
+    """The snapshot clock as a literal column (NULL for no rows)."""
+    value = snapshot_clock(staged).first()[0]
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def open_age_days(staged: DataFrame) -> DataFrame:
-    snapshot = snapshot_clock(staged).scalar()
+    snapshot = snapshot_value(staged)
     return staged.select("unique_key", open_age_days_expr(snapshot).alias("open_age_days"))
 
 
@@ -60,7 +67,7 @@ ENRICHED_EXTRA = ["snapshot_at_utc", "created_day", "is_closed", "is_open",
 
 
 def enriched_requests(staged: DataFrame) -> DataFrame:
-    snapshot = snapshot_clock(staged).scalar()
+    snapshot = snapshot_value(staged)
     return staged.withColumn("snapshot_at_utc", snapshot).select(
         "*",
         F.to_date("created_at").alias("created_day"),

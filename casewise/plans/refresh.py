@@ -3,7 +3,9 @@
 nightly: sync the pending runs -> append their ledger rows -> model build with
 constraints -> quality report -> dashboard export. Every step writes into its
 own new folder and publishing happens last, so a failed step leaves the
-previously published data in place.
+previously published data in place. An error-severity constraint violation
+stops publishing (marts marker and dashboard export); the quality report is
+still computed and written, since it describes the new state.
 """
 
 from __future__ import annotations
@@ -29,13 +31,12 @@ def nightly_refresh(spark: SparkSession, folder: str, root: str) -> DataFrame:
     ledger = inputs.ledger.select(*LEDGER_FIELDS).unionByName(synced.ledger.select(*LEDGER_FIELDS))
     layers = ModelLayers(synced.table)
     built = build.model_build(spark, layers, f"{root}/models")
-    if not built.published:
-        raise RuntimeError(f"model build blocked by constraint violations: {built.violations}")
     checks = QualityChecks(layers, ledger, read_table(spark, folder, "source_keys"))
-    report_dir = f"{root}/quality"
     report = checks.report()
-    outputs.write_quality_report(spark, report, checks.run_stamp(), report_dir)
-    outputs.export_datasets(spark, checks, f"{root}/site")
+    outputs.write_quality_report(spark, report, checks.run_stamp(), f"{root}/quality")
+    if built.published:
+        # Dashboard data is published only from a build whose constraints hold.
+        outputs.export_datasets(spark, checks, f"{root}/site")
     return report
 
 

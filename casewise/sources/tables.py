@@ -39,10 +39,30 @@ def conform(df: DataFrame, layout: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# Tables whose rows carry per-row parsing work; the control tables are tiny.
+ROW_TABLES = {"warehouse_requests", "feed_rows", "source_keys"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A small table in one Parquet row group is read by a single task, leaving
+    the per-row parsing on one core. Such a scan is spread round-robin over
+    the cores; a large table already has more splits than cores and is left
+    alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(folder, name))
     layout = KNOWN_LAYOUTS.get(name)
-    return conform(df, layout) if layout is not None else df
+    if layout is not None:
+        df = conform(df, layout)
+    return spread(df) if name in ROW_TABLES else df
 
 
 class Tables:

@@ -1,0 +1,33 @@
+"""Each model-layer and report job agrees with its DuckDB reference SQL."""
+
+import pytest
+
+import compare
+from casewise import jobs
+from casewise.operators import oracle_sql as O
+
+CASES = [
+    "safe_timestamps", "system_timestamps", "safe_coordinates", "text_normalize", "alias_normalize",
+    "zip5", "local_to_utc", "invalid_interval_repair", "staged_requests", "snapshot_clock",
+    "lifecycle_flags", "resolution_hours", "open_age_days", "daily_volume", "resolution_cohort",
+    "resolution_time", "age_bucket", "backlog_aging", "dataset_meta", "daily_by_borough",
+    "top_complaint_types", "backlog_by_agency", "backlog_top_agencies", "daily_chart_series",
+    "resolution_by_agency", "resolution_top_types", "cohort_summary", "resolution_long", "run_history",
+]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name", CASES)
+def test_job_matches_sql(spark, data_dir, folder, name):
+    path = f"{data_dir}/{folder}"
+    con = compare.duckdb_over(path)
+    df = getattr(jobs, name)(spark, path)
+    assert compare.diff(df, con, getattr(O, name.upper() + "_SQL")) is None
+
+
+def test_enriched_columns_match_sql(spark, data_dir):
+    path = f"{data_dir}/odd"
+    con = compare.duckdb_over(path)
+    df = jobs.enriched_requests(spark, path).select(
+        "unique_key", "snapshot_at_utc", "created_day", "is_closed", "is_open", "resolution_hours", "open_age_days")
+    assert compare.diff(df, con, O.ENRICHED_REQUESTS_SQL) is None
