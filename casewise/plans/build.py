@@ -90,6 +90,7 @@ def model_build(spark: SparkSession, layers: ModelLayers, out_dir: str) -> Build
     the previously published marker untouched.
     """
     staging_dir = f"{out_dir}/build"
+    layers.persist()
     paths = materialize_marts(spark, layers, staging_dir)
     stored = ModelLayers(layers.raw, layers.zone, layers.min_age_days)
     for name in MART_NAMES:

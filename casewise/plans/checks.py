@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +12,22 @@ from casewise.operators import quality, reconcile
 from casewise.plans.layers import ModelLayers
 
 
-@dataclass
+@dataclass(eq=False)
 class QualityChecks:
     layers: ModelLayers
     ledger: DataFrame
     source_keys: DataFrame
 
-    @property
+    @cached_property
     def lag(self) -> DataFrame:
-        return quality.publication_lag(self.layers.staged)
+        """The publication-lag row, computed once: several checks read it."""
+        lag = quality.publication_lag(self.layers.staged)
+        return lag.sparkSession.createDataFrame([lag.first()], lag.schema)
 
-    @property
+    @cached_property
     def complete_days(self) -> DataFrame:
-        return quality.complete_days(self.layers.enriched, self.layers.daily_volume, self.lag)
+        """One row per complete day; cached, as the volume checks read it three times."""
+        return quality.complete_days(self.layers.enriched, self.layers.daily_volume, self.lag).cache()
 
     @property
     def volume_anomalies(self) -> DataFrame:
@@ -56,6 +60,7 @@ class QualityChecks:
     def report(self) -> DataFrame:
         if self.ledger.isEmpty():
             raise ValueError("the run ledger is empty; there is no run to report on")
+        self.layers.persist()
         fmt = F.format_string
         checks = [
             ("freshness", self.freshness,

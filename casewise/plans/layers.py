@@ -26,6 +26,13 @@ class ModelLayers:
     def staged(self) -> DataFrame:
         return staging.staged_requests(self.raw, self.zone)
 
+    def persist(self) -> "ModelLayers":
+        """Keep the staged rows (memory, spilling to disk) for jobs that read
+        them many times, such as a build with its constraints or the report."""
+        if not self.staged.storageLevel.useMemory and not self.staged.storageLevel.useDisk:
+            self.__dict__["staged"] = self.staged.persist()
+        return self
+
     @cached_property
     def enriched(self) -> DataFrame:
         return enrich.enriched_requests(self.staged)
