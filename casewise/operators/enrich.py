@@ -1,9 +1,9 @@
 """Enriched layer: the data's own snapshot clock, lifecycle flags and durations.
 
 The snapshot clock is the latest UTC creation time in the data, not the wall
-clock, so ages are reproducible. It is a one-row aggregate, computed first and
-then attached to every row as a constant, which keeps the enriched plan a
-plain projection that filters on it can be pushed through.
+clock, so ages are reproducible. It is a one-row aggregate attached as a
+scalar subquery: computed once per query and read as a constant by every task,
+and pruned away entirely when a query does not use it.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ ENRICHED_EXTRA = ["snapshot_at_utc", "created_day", "is_closed", "is_open",
 
 
 def enriched_requests(staged: DataFrame) -> DataFrame:
-    snapshot = snapshot_value(staged)
+    snapshot = snapshot_clock(staged).scalar()
     return staged.withColumn("snapshot_at_utc", snapshot).select(
         "*",
         F.to_date("created_at").alias("created_day"),

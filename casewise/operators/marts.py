@@ -26,8 +26,15 @@ def daily_volume(enriched: DataFrame) -> DataFrame:
 def resolution_cohort(enriched: DataFrame,
                       min_age_days: int = config.RESOLUTION_MIN_AGE_DAYS) -> DataFrame:
     cutoff = F.col("snapshot_at_utc") - F.make_dt_interval(F.lit(min_age_days))
+    needed = ["unique_key", "agency", "complaint_type", "is_open", "resolution_hours",
+              "created_at_utc", "snapshot_at_utc"]
+    # The needed columns pass through a one-element generator, which filters do
+    # not cross: otherwise the filter below would be rewritten into the parsing
+    # and zone expressions behind each column and pushed to the scan, repeating
+    # them once per reference. Column pruning still reaches the scan.
+    rows = enriched.select(F.inline(F.array(F.struct(*needed))))
     return (
-        enriched.where(
+        rows.where(
             (F.col("created_at_utc") <= cutoff)
             & (F.col("is_open") | F.col("resolution_hours").isNotNull()))
         .select(

@@ -139,8 +139,4 @@ def staged_requests(raw: DataFrame, zone: str = config.LOCAL_ZONE) -> DataFrame:
         .withColumn("_closed_raw_utc", local_to_utc(F.col("_closed_raw"), zone))
     columns = [F.col(c) for c in STAGED_COLUMNS[:20]] + _repair_columns(
         F.col("created_at_utc"), F.col("_closed_raw"), F.col("_closed_raw_utc"))
-    # The staged row is emitted through a one-element generator. Filters on
-    # staged columns then stop above it instead of being rewritten into the
-    # parsing expressions and pushed to the scan, where each reference would
-    # repeat the whole parse.
-    return with_utc.select(F.inline(F.array(F.struct(*columns))))
+    return with_utc.select(*columns)
