@@ -1,0 +1,259 @@
+"""Reference SQL, in DuckDB's dialect, for feed handling, reconciliation,
+quality checks and constraints.
+
+Each constant is a complete query over views named after the tables. Values
+that the jobs round for display are left out here, because DuckDB's rounding
+differs from rounding a double's exact value at half-way points.
+"""
+
+from __future__ import annotations
+
+from casewise.operators.oracle_sql import MART_VIEWS, STAGED_REQUESTS_SQL, cte, local_ts
+
+FEED_FIELDS = ("_sys_id, _sys_created_at, _sys_updated_at, unique_key, created_date, closed_date, agency, "
+               "agency_name, complaint_type, descriptor, status, resolution_action_updated_date, borough, "
+               "incident_zip, open_data_channel_type, latitude, longitude")
+KEYED_FIELDS = ("unique_key, _sys_id, _sys_created_at, _sys_updated_at, created_date, closed_date, agency, "
+                "agency_name, complaint_type, descriptor, status, resolution_action_updated_date, borough, "
+                "incident_zip, open_data_channel_type, latitude, longitude")
+
+RAW_PROJECTION_SQL = f"SELECT {FEED_FIELDS} FROM feed_rows"
+
+KEYSET_SCAN_SQL = f"""
+SELECT {KEYED_FIELDS} FROM feed_rows
+WHERE {local_ts('created_date')} >= TIMESTAMP '2030-10-16 00:00:00'
+  AND (_sys_updated_at > '2030-11-14T01:52:00.000Z'
+       OR (_sys_updated_at = '2030-11-14T01:52:00.000Z' AND unique_key > '10000000'))"""
+
+KEYSET_BATCHES_SQL = f"""
+WITH scanned AS ({KEYSET_SCAN_SQL}),
+ranked AS (SELECT _sys_updated_at, unique_key,
+                  row_number() OVER (ORDER BY _sys_updated_at, unique_key) - 1 AS pos FROM scanned)
+SELECT CAST(pos // 20000 + 1 AS INTEGER) AS page, count(*) AS n_rows,
+       max({{'u': _sys_updated_at, 'k': unique_key}}).u AS end_updated_at,
+       max({{'u': _sys_updated_at, 'k': unique_key}}).k AS end_unique_key
+FROM ranked GROUP BY 1 ORDER BY 1"""
+
+_STALE = "coalesce(lower(regexp_replace(stale_flag, '^\\s+|\\s+$', '', 'g')) = 'true', false)"
+
+_GATE_BODY = f"""
+SELECT run_id, page,
+    min(attempt) FILTER (WHERE NOT {_STALE}) AS attempt,
+    list(attempt) FILTER (WHERE {_STALE}) AS stale_attempts
+FROM feed_deliveries GROUP BY run_id, page"""
+
+_KEPT_BODY = """
+SELECT g.*, min(CASE WHEN attempt IS NULL THEN page END) OVER (PARTITION BY run_id) AS stop FROM gate g"""
+
+STALE_BATCH_GATE_SQL = f"""{cte(gate=_GATE_BODY, kept=_KEPT_BODY)}
+SELECT run_id, page, attempt,
+    CAST(len(list_filter(coalesce(stale_attempts, []), lambda a: a < attempt)) AS INTEGER) AS stale_before,
+    CASE WHEN stop IS NULL THEN 'success' ELSE 'stale_source' END AS run_status
+FROM kept WHERE stop IS NULL OR page < stop"""
+
+_USED_BODY = """
+SELECT d.delivery_id, d.run_id, d.page FROM feed_deliveries d
+JOIN kept k ON d.run_id = k.run_id AND d.page = k.page AND d.attempt = k.attempt
+WHERE k.stop IS NULL OR k.page < k.stop"""
+
+LANDED_VIEWS = dict(gate=_GATE_BODY, kept=_KEPT_BODY, used=_USED_BODY,
+                    landed=f"SELECT u.run_id, u.page, {KEYED_FIELDS} FROM feed_rows JOIN used u USING (delivery_id)")
+
+LANDING_SINK_SQL = f"""{cte(**LANDED_VIEWS)}
+SELECT run_id, page, {KEYED_FIELDS} FROM landed"""
+
+REDELIVERY_COUNT_SQL = f"""{cte(**LANDED_VIEWS)}
+SELECT run_id, count(*) AS rows_fetched, count(DISTINCT unique_key) AS distinct_keys,
+       count(*) - count(DISTINCT unique_key) AS rows_duplicate
+FROM landed GROUP BY run_id"""
+
+# The newest version per page and key; ties may resolve to any row, so only the
+# version time is compared.
+DEDUPE_LATEST_VERSIONS_SQL = f"""{cte(**LANDED_VIEWS)}
+SELECT run_id, page, unique_key, max(_sys_updated_at) AS _sys_updated_at
+FROM landed GROUP BY run_id, page, unique_key"""
+
+LANDING_PRUNE_SQL = """
+SELECT DISTINCT run_id FROM (SELECT run_id FROM extract_runs UNION ALL SELECT run_id FROM feed_deliveries)
+WHERE run_id IS NOT NULL AND upper(left(run_id, 15)) < '20301108T063000'"""
+
+RETENTION_PRUNE_SQL = f"""
+SELECT unique_key, created_date FROM warehouse_requests
+WHERE {local_ts('created_date')} < TIMESTAMP '2030-10-16 00:00:00'"""
+
+SYSTEMATIC_SAMPLE_SQL = f"""
+SELECT {KEYED_FIELDS} FROM warehouse_requests
+WHERE {local_ts('created_date')} >= TIMESTAMP '2030-10-16 00:00:00' AND suffix(unique_key, '00')
+ORDER BY _sys_updated_at, unique_key"""
+
+JSON_FEED_SCAN_SQL = f"""
+SELECT snapshot_id, {local_ts("regexp_replace(fetched_at, '(Z|\\+00:00)$', '')")} AS fetched_at_utc,
+       r.unique_key, r._sys_id, r._sys_created_at, r._sys_updated_at, r.created_date, r.closed_date, r.agency,
+       r.agency_name, r.complaint_type, r.descriptor, r.status, r.resolution_action_updated_date, r.borough,
+       r.incident_zip, r.open_data_channel_type, r.latitude, r.longitude
+FROM (SELECT snapshot_id, fetched_at, unnest(rows) AS r FROM feed_snapshots)"""
+
+ADDITIVE_SCHEMA_UPGRADE_SQL = """
+SELECT * REPLACE (coalesce(status, 'success') AS status) FROM extract_runs"""
+
+UPDATE_BATCH_COUNTS_SQL = f"""
+WITH v AS (SELECT DISTINCT unique_key, _sys_updated_at FROM feed_rows
+           WHERE {local_ts("replace(_sys_updated_at, 'Z', '')")} >= TIMESTAMP '2030-11-05 00:00:00')
+SELECT count(DISTINCT _sys_updated_at) AS n_batches, count(*) AS n_rows FROM v"""
+
+_LIVE_WINDOW = "(SELECT window_start FROM extract_runs WHERE source = 'api' ORDER BY started_at DESC, run_id DESC LIMIT 1)"
+
+_SOURCE_WINDOW = f"""
+SELECT * FROM source_keys
+WHERE {local_ts('created_date')} >= {local_ts(_LIVE_WINDOW)}"""
+
+KEY_DIFF_SQL = f"""{cte(src=f"SELECT DISTINCT unique_key FROM ({_SOURCE_WINDOW})",
+                       wh="SELECT DISTINCT unique_key FROM warehouse_requests")}
+SELECT coalesce(w.unique_key, s.unique_key) AS unique_key,
+       CASE WHEN w.unique_key IS NULL THEN 'missing_in_warehouse' ELSE 'extra_in_warehouse' END AS side
+FROM wh w FULL OUTER JOIN src s ON w.unique_key = s.unique_key
+WHERE w.unique_key IS NULL OR s.unique_key IS NULL"""
+
+_DAY_COUNTS = dict(
+    w="SELECT left(created_date, 10) AS day, count(*) AS n FROM warehouse_requests WHERE created_date IS NOT NULL GROUP BY 1",
+    s=f"SELECT strftime({local_ts('created_date')}, '%Y-%m-%d') AS day, count(*) AS n FROM ({_SOURCE_WINDOW}) GROUP BY 1",
+)
+
+DAILY_COUNT_DIFF_SQL = f"""{cte(**_DAY_COUNTS)}
+SELECT coalesce(w.day, s.day) AS day, coalesce(w.n, 0) AS warehouse_n, coalesce(s.n, 0) AS source_n,
+       coalesce(w.n, 0) - coalesce(s.n, 0) AS difference
+FROM w FULL OUTER JOIN s ON w.day = s.day
+WHERE coalesce(w.n, 0) <> coalesce(s.n, 0)"""
+
+RECONCILIATION_SUMMARY_SQL = f"""{cte(**_DAY_COUNTS, diff="SELECT * FROM (" + KEY_DIFF_SQL + ")")}
+SELECT (SELECT run_id FROM extract_runs WHERE source = 'api' ORDER BY started_at DESC, run_id DESC LIMIT 1) AS latest_run_id,
+       {_LIVE_WINDOW} AS window_start,
+       (SELECT count(DISTINCT unique_key) FROM ({_SOURCE_WINDOW})) AS source_keys,
+       (SELECT count(DISTINCT unique_key) FROM warehouse_requests) AS warehouse_rows,
+       (SELECT count(*) FROM diff WHERE side = 'missing_in_warehouse') AS missing_in_warehouse,
+       (SELECT coalesce(list(unique_key ORDER BY unique_key), []) FROM (SELECT unique_key FROM diff WHERE side = 'missing_in_warehouse' ORDER BY unique_key LIMIT 10)) AS missing_sample,
+       (SELECT count(*) FROM diff WHERE side = 'extra_in_warehouse') AS extra_in_warehouse,
+       (SELECT coalesce(list(unique_key ORDER BY unique_key), []) FROM (SELECT unique_key FROM diff WHERE side = 'extra_in_warehouse' ORDER BY unique_key LIMIT 10)) AS extra_sample,
+       (SELECT count(*) FROM w FULL OUTER JOIN s ON w.day = s.day) AS days_compared,
+       (SELECT count(*) FROM w FULL OUTER JOIN s ON w.day = s.day WHERE coalesce(w.n, 0) <> coalesce(s.n, 0)) AS days_with_difference"""
+
+_LAG_BODY = """
+SELECT date_diff('second', created_at_utc, published_at_utc) / 3600.0 AS h
+FROM staged_requests WHERE published_at_utc IS NOT NULL"""
+
+PUBLICATION_LAG_SQL = f"""{cte(staged_requests=STAGED_REQUESTS_SQL, lags=_LAG_BODY)}
+SELECT quantile_cont(h, 0.5) AS p50_hours, quantile_cont(h, 0.9) AS p90_hours,
+       avg(CASE WHEN h > 72 THEN 1.0 ELSE 0.0 END) AS share_late, count(*) AS n FROM lags"""
+
+_LATEST = "(SELECT * FROM extract_runs ORDER BY started_at DESC, run_id DESC LIMIT 1)"
+
+FRESHNESS_SQL = f"""{cte(staged_requests=STAGED_REQUESTS_SQL)}
+SELECT as_of_utc, m AS max_source_updated_at_utc, lag_hours,
+       CASE WHEN m IS NULL OR lag_hours > 72 THEN 'fail' WHEN lag_hours > 36 THEN 'warn' ELSE 'pass' END AS status
+FROM (SELECT (SELECT source_as_of FROM {_LATEST}) AS as_of_utc, max(source_updated_at_utc) AS m,
+             date_diff('microsecond', max(source_updated_at_utc), (SELECT source_as_of FROM {_LATEST})) / 3.6e9 AS lag_hours
+      FROM staged_requests)"""
+
+DUPLICATE_RATE_SQL = f"""
+SELECT run_id, rows_fetched, rows_duplicate_in_run AS duplicate_rows,
+       CASE WHEN rows_fetched = 0 THEN 0.0 ELSE rows_duplicate_in_run / rows_fetched END AS rate,
+       CASE WHEN (CASE WHEN rows_fetched = 0 THEN 0.0 ELSE rows_duplicate_in_run / rows_fetched END) > 0.01
+            THEN 'warn' ELSE 'pass' END AS status
+FROM {_LATEST}"""
+
+SOURCE_COUNT_SQL = f"""
+WITH r AS {_LATEST},
+c AS (SELECT (SELECT count(*) FROM warehouse_requests) AS w,
+             (SELECT count(*) FROM source_keys WHERE {local_ts('created_date')} >= {local_ts('(SELECT window_start FROM r)')}) AS s),
+d AS (SELECT w, s, w - s AS diff,
+             CASE WHEN s = 0 THEN (CASE WHEN w - s <> 0 THEN 1.0 ELSE 0.0 END) ELSE abs(w - s) / s END AS rate FROM c)
+SELECT CASE WHEN (SELECT source FROM r) <> 'api' THEN 'info' WHEN rate > 0.001 THEN 'warn' ELSE 'pass' END AS status,
+       CASE WHEN (SELECT source FROM r) = 'api' THEN w END AS warehouse_rows,
+       CASE WHEN (SELECT source FROM r) = 'api' THEN s END AS source_rows,
+       CASE WHEN (SELECT source FROM r) = 'api' THEN diff END AS difference,
+       CASE WHEN (SELECT source FROM r) = 'api' THEN rate END AS rate
+FROM d"""
+
+LATE_ARRIVING_COUNTS_SQL = f"""{cte(staged_requests=STAGED_REQUESTS_SQL)}
+SELECT 'info' AS status,
+       CASE WHEN (SELECT mode FROM {_LATEST}) = 'incremental' THEN count(*) FILTER (
+           WHERE _last_run_id = (SELECT run_id FROM {_LATEST}) AND _load_count > 1) END AS updates,
+       CASE WHEN (SELECT mode FROM {_LATEST}) = 'incremental' THEN count(*) FILTER (
+           WHERE _last_run_id = (SELECT run_id FROM {_LATEST}) AND _load_count > 1
+             AND created_at_utc < (SELECT source_as_of FROM {_LATEST}) - INTERVAL 7 DAY) END AS updates_old
+FROM staged_requests"""
+
+CLOSED_BEFORE_CREATED_SQL = f"""{cte(staged_requests=STAGED_REQUESTS_SQL)}
+SELECT 'info' AS status, count(*) FILTER (WHERE has_invalid_closed_date) AS invalid, count(*) AS rows
+FROM staged_requests"""
+
+COMPLETE_DAYS_SQL = f"""{cte(**MART_VIEWS, lags=_LAG_BODY)}
+SELECT created_day AS day, CAST(sum(n_requests) AS BIGINT) AS n FROM daily_volume
+WHERE (SELECT quantile_cont(h, 0.9) FROM lags) IS NOT NULL
+  AND timezone('UTC', timezone('America/New_York', CAST(created_day + 1 AS TIMESTAMP)))
+      + to_seconds(CAST(round_even((SELECT quantile_cont(h, 0.9) FROM lags) * 3600, 0) AS BIGINT))
+      <= (SELECT max(source_updated_at_utc) FROM staged_requests)
+GROUP BY 1"""
+
+EXPECT_UNIQUE_SQL = f"""{cte(staged_requests=STAGED_REQUESTS_SQL)}
+SELECT relation, 'unique_key' AS "column", unique_key AS value, count(*) AS n
+FROM (SELECT 'staged_requests' AS relation, unique_key FROM staged_requests
+      UNION ALL SELECT 'enriched_requests', unique_key FROM staged_requests)
+WHERE unique_key IS NOT NULL GROUP BY relation, unique_key HAVING count(*) > 1"""
+
+EXPECT_ACCEPTED_VALUES_SQL = f"""{cte(**MART_VIEWS)}
+SELECT 'staged_requests' AS relation, 'borough' AS "column", borough AS value, count(*) AS n, 'error' AS severity
+FROM staged_requests WHERE borough NOT IN ('MANHATTAN', 'BROOKLYN', 'QUEENS', 'BRONX', 'STATEN ISLAND', 'UNSPECIFIED')
+GROUP BY borough
+UNION ALL
+SELECT 'backlog_aging', 'age_bucket', age_bucket, count(*), 'error' FROM backlog_aging
+WHERE age_bucket NOT IN ('<1d', '1-3d', '3-7d', '7-14d', '14-30d', '30d+') GROUP BY age_bucket
+UNION ALL
+SELECT 'staged_requests', 'status', status, count(*), 'warn' FROM staged_requests
+WHERE status NOT IN ('Open', 'Assigned', 'In Progress', 'Pending', 'Started', 'Closed', 'Unspecified') GROUP BY status"""
+
+EXPECT_VOLUME_RECONCILES_SQL = f"""{cte(**MART_VIEWS)}
+SELECT * FROM (SELECT (SELECT count(*) FROM staged_requests) AS staged_rows,
+                      (SELECT CAST(coalesce(sum(n_requests), 0) AS BIGINT) FROM daily_volume) AS mart_rows)
+WHERE staged_rows <> mart_rows"""
+
+EXPECT_BACKLOG_RECONCILES_SQL = f"""{cte(**MART_VIEWS)}
+SELECT * FROM (SELECT (SELECT count(*) FROM enriched_requests WHERE is_open) AS open_rows,
+                      (SELECT CAST(coalesce(sum(n_open), 0) AS BIGINT) FROM backlog_aging) AS mart_rows)
+WHERE open_rows <> mart_rows"""
+
+EXPECT_GRAIN_UNIQUE_SQL = f"""{cte(**MART_VIEWS)}
+SELECT 'fct_daily_volume' AS model, strftime(created_day, '%Y-%m-%d') || '|' || borough || '|' || complaint_type AS grain
+FROM daily_volume GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'agg_resolution_time', agency || '|' || complaint_type FROM resolution_time GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'agg_open_backlog_aging', agency || '|' || complaint_type || '|' || age_bucket FROM backlog_aging
+GROUP BY 2 HAVING count(*) > 1"""
+
+EXPECT_MEDIAN_CENSORING_SQL = f"""{cte(**MART_VIEWS)}
+SELECT * FROM resolution_time
+WHERE (median_hours IS NOT NULL) <> (n_closed >= ceil(n_requests * 0.5))"""
+
+EXPECT_QUANTILES_ORDERED_SQL = f"""{cte(**MART_VIEWS)}
+SELECT * FROM resolution_time WHERE coalesce(median_hours < 0 OR p90_hours < median_hours, false)"""
+
+EXPECT_NOT_NULL_SQL = f"""{cte(**MART_VIEWS)}
+SELECT * FROM (
+    SELECT 'warehouse_requests' AS relation, 'unique_key' AS "column", count(*) FILTER (WHERE unique_key IS NULL) AS n_null FROM warehouse_requests
+    UNION ALL SELECT 'warehouse_requests', 'created_date', count(*) FILTER (WHERE created_date IS NULL) FROM warehouse_requests
+    UNION ALL SELECT 'staged_requests', 'unique_key', count(*) FILTER (WHERE unique_key IS NULL) FROM staged_requests
+    UNION ALL SELECT 'staged_requests', 'created_at', count(*) FILTER (WHERE created_at IS NULL) FROM staged_requests
+    UNION ALL SELECT 'staged_requests', 'created_at_utc', count(*) FILTER (WHERE created_at_utc IS NULL) FROM staged_requests
+    UNION ALL SELECT 'staged_requests', 'complaint_type', count(*) FILTER (WHERE complaint_type IS NULL) FROM staged_requests
+    UNION ALL SELECT 'enriched_requests', 'unique_key', count(*) FILTER (WHERE unique_key IS NULL) FROM enriched_requests
+    UNION ALL SELECT 'enriched_requests', 'created_day', count(*) FILTER (WHERE created_day IS NULL) FROM enriched_requests
+    UNION ALL SELECT 'daily_volume', 'created_day', count(*) FILTER (WHERE created_day IS NULL) FROM daily_volume
+    UNION ALL SELECT 'daily_volume', 'borough', count(*) FILTER (WHERE borough IS NULL) FROM daily_volume
+    UNION ALL SELECT 'daily_volume', 'n_requests', count(*) FILTER (WHERE n_requests IS NULL) FROM daily_volume
+    UNION ALL SELECT 'resolution_time', 'agency', count(*) FILTER (WHERE agency IS NULL) FROM resolution_time
+    UNION ALL SELECT 'resolution_time', 'complaint_type', count(*) FILTER (WHERE complaint_type IS NULL) FROM resolution_time
+    UNION ALL SELECT 'resolution_time', 'n_requests', count(*) FILTER (WHERE n_requests IS NULL) FROM resolution_time
+    UNION ALL SELECT 'resolution_time', 'share_open', count(*) FILTER (WHERE share_open IS NULL) FROM resolution_time
+    UNION ALL SELECT 'backlog_aging', 'n_open', count(*) FILTER (WHERE n_open IS NULL) FROM backlog_aging)
+WHERE n_null > 0"""
