@@ -321,7 +321,8 @@ def post_sync_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 # Quality checks.
 
 def checks(spark: SparkSession, folder: str) -> QualityChecks:
-    return QualityChecks(layers(spark, folder), read_table(spark, folder, "extract_runs"),
+    """The checks over one folder; the staged rows are kept for their several passes."""
+    return QualityChecks(layers(spark, folder).persist(), read_table(spark, folder, "extract_runs"),
                          read_table(spark, folder, "source_keys"))
 
 

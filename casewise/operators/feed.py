@@ -97,16 +97,17 @@ def stale_batch_gate(deliveries: DataFrame) -> DataFrame:
     """Pages each run keeps: those before its first page with no fresh attempt.
 
     Returns run_id, page, attempt (the lowest fresh one), stale_before and the
-    run's status. The manifest has one row per fetch attempt.
+    run's status. The manifest has one row per fetch attempt; a run's stop page
+    is an aggregate per run, joined back, so no run's pages meet in one task.
     """
     stale = is_stale(F.col("stale_flag"))
     per_page = deliveries.groupBy("run_id", "page").agg(
         F.min(F.when(~stale, F.col("attempt"))).alias("attempt"),
         F.collect_list(F.when(stale, F.col("attempt"))).alias("_stale_attempts"),
     )
-    per_run = Window.partitionBy("run_id")
-    stop = F.min(F.when(F.col("attempt").isNull(), F.col("page"))).over(per_run)
-    flagged = per_page.select("*", stop.alias("_stop"))
+    stops = per_page.groupBy("run_id").agg(
+        F.min(F.when(F.col("attempt").isNull(), F.col("page"))).alias("_stop"))
+    flagged = per_page.join(stops, "run_id")
     return flagged.where(F.col("_stop").isNull() | (F.col("page") < F.col("_stop"))).select(
         "run_id", "page", "attempt",
         F.size(F.filter("_stale_attempts", lambda a: a < F.col("attempt"))).cast("int").alias("stale_before"),
@@ -178,6 +179,20 @@ def redelivery_count(landed: DataFrame) -> DataFrame:
     )
 
 
+def run_fetch_stats(landed: DataFrame) -> DataFrame:
+    """Per run, in one pass: rows fetched, distinct keys, repeats, and the
+    greatest (updated_at, key) cursor over rows with an update time."""
+    cursor = F.max(F.when(F.col("_sys_updated_at").isNotNull(), F.struct("_sys_updated_at", "unique_key")))
+    return (
+        landed.groupBy("run_id")
+        .agg(F.count(F.lit(1)).alias("rows_fetched"), F.count_distinct("unique_key").alias("distinct_keys"),
+             cursor.alias("_c"))
+        .select("run_id", "rows_fetched", "distinct_keys",
+                (F.col("rows_fetched") - F.col("distinct_keys")).alias("rows_duplicate"),
+                F.col("_c._sys_updated_at").alias("updated_at"), F.col("_c.unique_key").alias("unique_key"))
+    )
+
+
 def systematic_sample(raw: DataFrame, window_start: str, suffix: str = "00") -> DataFrame:
     """Rows created in the window whose key ends in ``suffix``, in cursor order."""
     created = safe_timestamp(F.col("created_date"))

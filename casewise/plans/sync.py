@@ -61,14 +61,15 @@ class SyncResult:
     ledger_rows: DataFrame
 
 
-def cursor_chain(spark: SparkSession, runs: list[Run], landed: DataFrame, state: DataFrame) -> DataFrame:
+def cursor_chain(spark: SparkSession, runs: list[Run], run_stats: DataFrame, state: DataFrame) -> DataFrame:
     """State before and after each run: cursor and covered-from date.
 
     One row per run; the chain is a running ``last`` over the runs in order,
-    starting from the committed state row.
+    starting from the committed state row. ``run_stats`` holds each run's
+    greatest cursor (``feed.run_fetch_stats``).
     """
     runs_df = merge.runs_frame(spark, runs)
-    cursors = merge.run_cursors(landed)
+    cursors = run_stats.select("run_id", "updated_at", "unique_key")
     start = state.orderBy(F.col("id").desc_nulls_last()).limit(1).select(
         F.lit(0).alias("idx"),
         F.struct(F.col("watermark_updated_at").alias("u"), F.col("watermark_unique_key").alias("k")).alias("cur"),
@@ -114,7 +115,8 @@ def compute_sync(spark: SparkSession, inputs: SyncInputs, landed: DataFrame | No
     table = merge.final_table(plan)
     counts = merge.page_counts(plan, pages)
 
-    chain = cursor_chain(spark, runs, landed, inputs.state)
+    run_stats = feed.run_fetch_stats(landed)
+    chain = cursor_chain(spark, runs, run_stats, inputs.state)
     state_rows = chain.select(
         "run_id",
         F.col("after.u").alias("watermark_updated_at"),
@@ -124,7 +126,7 @@ def compute_sync(spark: SparkSession, inputs: SyncInputs, landed: DataFrame | No
     gate = feed.stale_batch_gate(inputs.deliveries)
     statuses = feed.run_status(inputs.deliveries)
     pages_per_run = gate.groupBy("run_id").agg(F.count(F.lit(1)).alias("pages"))
-    fetched = feed.redelivery_count(landed)
+    fetched = run_stats.select("run_id", "rows_fetched", "rows_duplicate")
     merged = counts.groupBy("run_id").agg(F.sum("n_inserted").alias("rows_inserted"),
                                           F.sum("n_updated").alias("rows_updated"))
     pruned = merge.pruned_per_run(plan)
