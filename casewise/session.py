@@ -37,6 +37,24 @@ def build_session(master: str | None = None, app_name: str = "casewise",
     return spark
 
 
+def cluster_conf(input_bytes: int, executors: int, cores_per_executor: int) -> dict[str, str]:
+    """Settings sized to the input for a cluster run.
+
+    Scan splits of 512 MB keep the task count manageable on very large inputs;
+    the initial shuffle partition count gives about 256 MB per partition (at
+    least two per core) and AQE coalesces it down where stages are smaller.
+    """
+    cores = max(1, executors * cores_per_executor)
+    target = 256 * 1024 * 1024
+    partitions = max(2 * cores, -(-input_bytes // target))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target),
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
