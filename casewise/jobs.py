@@ -207,7 +207,9 @@ def dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def redelivery_count(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.redelivery_count(feed.landed_rows(_feed(spark, folder), _deliveries(spark, folder)))
+    deliveries = _deliveries(spark, folder)
+    return feed.redelivery_count(feed.landed_rows(_feed(spark, folder), deliveries),
+                                 feed.stale_batch_gate(deliveries))
 
 
 def landing_sink(spark: SparkSession, folder: str) -> DataFrame:

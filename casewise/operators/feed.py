@@ -170,13 +170,23 @@ def dedupe_latest(landed: DataFrame, group: tuple[str, ...] = ("run_id", "page")
     )
 
 
-def redelivery_count(landed: DataFrame) -> DataFrame:
-    return (
+def redelivery_count(landed: DataFrame, kept_pages: DataFrame | None = None) -> DataFrame:
+    """Rows fetched, distinct keys and repeats per run.
+
+    With ``kept_pages`` (the gate's output), a run whose used pages carried no
+    rows still gets a row of zeros.
+    """
+    counts = (
         landed.groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("rows_fetched"), F.count_distinct("unique_key").alias("distinct_keys"))
-        .select("run_id", "rows_fetched", "distinct_keys",
-                (F.col("rows_fetched") - F.col("distinct_keys")).alias("rows_duplicate"))
     )
+    if kept_pages is not None:
+        runs = kept_pages.select("run_id").distinct()
+        counts = runs.join(counts, "run_id", "left").select(
+            "run_id", F.coalesce("rows_fetched", F.lit(0)).cast("bigint").alias("rows_fetched"),
+            F.coalesce("distinct_keys", F.lit(0)).cast("bigint").alias("distinct_keys"))
+    return counts.select("run_id", "rows_fetched", "distinct_keys",
+                         (F.col("rows_fetched") - F.col("distinct_keys")).alias("rows_duplicate"))
 
 
 def run_fetch_stats(landed: DataFrame) -> DataFrame:

@@ -63,9 +63,9 @@ LANDING_SINK_SQL = f"""{cte(**LANDED_VIEWS)}
 SELECT run_id, page, {KEYED_FIELDS} FROM landed"""
 
 REDELIVERY_COUNT_SQL = f"""{cte(**LANDED_VIEWS)}
-SELECT run_id, count(*) AS rows_fetched, count(DISTINCT unique_key) AS distinct_keys,
-       count(*) - count(DISTINCT unique_key) AS rows_duplicate
-FROM landed GROUP BY run_id"""
+SELECT u.run_id, count(l.unique_key) AS rows_fetched, count(DISTINCT l.unique_key) AS distinct_keys,
+       count(l.unique_key) - count(DISTINCT l.unique_key) AS rows_duplicate
+FROM (SELECT DISTINCT run_id FROM used) u LEFT JOIN landed l ON u.run_id = l.run_id GROUP BY u.run_id"""
 
 # The newest version per page and key; ties may resolve to any row, so only the
 # version time is compared.

@@ -170,8 +170,8 @@ def closed_before_created(staged: DataFrame) -> DataFrame:
 
 
 def check_row(name: str, seq: int, check: DataFrame, detail: Column) -> DataFrame:
-    """One report row: the check's status, a detail text and its values as JSON."""
-    values = [c for c in check.columns if c != "status"]
+    """One report row: the check's status, a detail text and all its output values as JSON."""
+    values = check.columns
     return check.select(
         F.lit(seq).alias("_seq"), F.lit(name).alias("name"), "status", detail.alias("detail"),
         F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("metrics"),

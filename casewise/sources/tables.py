@@ -39,8 +39,9 @@ def conform(df: DataFrame, layout: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-# Tables whose rows carry per-row parsing work; the control tables are tiny.
-ROW_TABLES = {"warehouse_requests", "feed_rows", "source_keys"}
+# The table whose rows carry heavy per-row parsing (staging); the feed and
+# the key listing are mostly grouped and joined, which shuffles them anyway.
+ROW_TABLES = {"warehouse_requests"}
 
 
 def spread(df: DataFrame) -> DataFrame:
