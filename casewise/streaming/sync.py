@@ -119,7 +119,9 @@ def stream_sync(spark: SparkSession, target: DataFrame, source_path: str, delive
     Runs until all available files are consumed, then returns the latest
     committed table. Calling it again with the same ``root`` resumes.
     """
-    counted = F.broadcast(feed.counted_deliveries(deliveries).select("delivery_id", "run_id"))
+    # One row per page; its size grows with the feed, so the join strategy is
+    # left to the planner's size check.
+    counted = feed.counted_deliveries(deliveries).select("delivery_id", "run_id")
     reader = spark.readStream.schema(FEED_DELIVERY_ROW_SCHEMA)
     if source_path.endswith(".parquet"):
         source_path = single_file_glob(source_path)
