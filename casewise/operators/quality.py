@@ -67,14 +67,28 @@ def complete_days(enriched: DataFrame, volume: DataFrame, lag: DataFrame,
     return per_day.where(lag_seconds.isNotNull() & done)
 
 
+def fill_missing_days(days: DataFrame) -> DataFrame:
+    """Add the days between the first and last day that have no row, with n = 0.
+
+    The added rows are bounded by the span of days, not by the data.
+    """
+    span = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    every = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    return every.join(days, "day", "left").select("day", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+
 def volume_anomalies(days: DataFrame, threshold: float = config.VOLUME_ANOMALY_THRESHOLD,
                      min_weeks: int = config.VOLUME_MIN_BASELINE_WEEKS,
-                     max_weeks: int = config.VOLUME_MAX_BASELINE_WEEKS) -> DataFrame:
+                     max_weeks: int = config.VOLUME_MAX_BASELINE_WEEKS,
+                     fill_gaps: bool = False) -> DataFrame:
     """Compare each day with the same weekday 1..``max_weeks`` weeks before.
 
     The frame is a range over day numbers inside each weekday, so missing days
-    are skipped rather than counted as zero. Input is one row per day.
+    are skipped rather than counted as zero. With ``fill_gaps`` a missing day
+    counts as zero instead, so a whole outage is flagged. Input is one row per day.
     """
+    if fill_gaps:
+        days = fill_missing_days(days)
     same_weekday = (Window.partitionBy(F.dayofweek("day")).orderBy(F.unix_date("day"))
                     .rangeBetween(-7 * max_weeks, -7))
     scored = days.select(
