@@ -127,15 +127,13 @@ def compute_sync(spark: SparkSession, inputs: SyncInputs, landed: DataFrame | No
     statuses = feed.run_status(inputs.deliveries)
     pages_per_run = gate.groupBy("run_id").agg(F.count(F.lit(1)).alias("pages"))
     fetched = run_stats.select("run_id", "rows_fetched", "rows_duplicate")
-    merged = counts.groupBy("run_id").agg(F.sum("n_inserted").alias("rows_inserted"),
-                                          F.sum("n_updated").alias("rows_updated"))
-    pruned = merge.pruned_per_run(plan)
+    merged = merge.run_merge_stats(plan)
     backfill = (F.col("before").isNull() | F.col("before.u").isNull() | F.col("before.k").isNull()
                 | F.col("covered_before").isNull() | (F.col("window_start_text") < F.col("covered_before")))
     zero = F.lit(0)
     ledger_rows = (
         chain.join(statuses, "run_id", "left").join(pages_per_run, "run_id", "left")
-        .join(fetched, "run_id", "left").join(merged, "run_id", "left").join(pruned, "idx", "left")
+        .join(fetched, "run_id", "left").join(merged, "idx", "left")
         .select(
             "run_id", F.lit(config.LIVE_SOURCE).alias("source"),
             F.when(backfill, F.lit("backfill")).otherwise(F.lit("incremental")).alias("mode"),
