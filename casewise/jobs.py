@@ -367,9 +367,7 @@ def closed_before_created(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The six checks as one report, also written as JSON and Markdown."""
     c = checks(spark, folder)
-    report = c.report()
-    outputs.write_quality_report(spark, report, c.run_stamp(), new_job_dir(spark, "quality"))
-    return report
+    return outputs.write_quality_report(spark, c.report(), c.run_stamp(), new_job_dir(spark, "quality"))
 
 
 # Constraints.

@@ -24,12 +24,15 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def write_quality_report(spark: SparkSession, report: DataFrame, stamp: DataFrame, out_dir: str) -> int:
-    """Write the report as JSON and Markdown; return the exit status (0 pass, 1 fail).
+def write_quality_report(spark: SparkSession, report: DataFrame, stamp: DataFrame, out_dir: str) -> DataFrame:
+    """Write the report as JSON and Markdown and return it as computed.
 
-    The report has one row per check, so it is rendered on the driver.
+    The report has one row per check, so it is rendered on the driver, and the
+    returned frame holds those rows rather than a plan that would run the
+    checks again. ``exit_status`` turns it into the process exit code.
     """
-    rows = [r.asDict() for r in report.collect()]
+    collected = report.collect()
+    rows = [r.asDict() for r in collected]
     run = stamp.collect()
     meta = {k: (v.isoformat() if isinstance(v, dt.datetime) else v) for k, v in run[0].asDict().items()} if run else {}
     overall = rows[0]["overall"] if rows else "pass"
@@ -42,10 +45,15 @@ def write_quality_report(spark: SparkSession, report: DataFrame, stamp: DataFram
              f"source as of {meta.get('source_as_of')}.", "", "| Check | Status | Detail |", "|---|---|---|"]
     lines += [f"| {r['name']} | {r['status']} | {r['detail'] or ''} |" for r in rows]
     _write_text(spark, f"{out_dir}/quality_report.md", "\n".join(lines) + "\n")
-    return quality.exit_code(rows)
+    return spark.createDataFrame(collected, report.schema)
 
 
-def dashboard_datasets(checks: QualityChecks) -> dict[str, DataFrame]:
+def exit_status(report: DataFrame) -> int:
+    """0 when no check failed, 1 when one did (a crash exits with 2 upstream)."""
+    return quality.exit_code([r.asDict() for r in report.collect()])
+
+
+def dashboard_datasets(checks: QualityChecks, report: DataFrame | None = None) -> dict[str, DataFrame]:
     lay = checks.layers
     generated = F.current_timestamp().cast("timestamp_ntz")
     return {
@@ -55,14 +63,18 @@ def dashboard_datasets(checks: QualityChecks) -> dict[str, DataFrame]:
         "resolution_by_agency": reports.resolution_by_agency(lay.resolution),
         "resolution_top_types": reports.resolution_top_types(lay.resolution),
         "backlog_by_agency": reports.backlog_by_agency(lay.backlog_aging),
-        "quality_report": checks.report(),
+        "quality_report": report if report is not None else checks.report(),
     }
 
 
-def export_datasets(spark: SparkSession, checks: QualityChecks, out_dir: str) -> DataFrame:
-    """Write each dataset as one JSON file; return (dataset, n_records)."""
+def export_datasets(spark: SparkSession, checks: QualityChecks, out_dir: str,
+                    report: DataFrame | None = None) -> DataFrame:
+    """Write each dataset as one JSON file; return (dataset, n_records).
+
+    ``report`` is an already computed quality report, if the caller has one.
+    """
     counts = []
-    for name, df in dashboard_datasets(checks).items():
+    for name, df in dashboard_datasets(checks, report).items():
         path = f"{out_dir}/{name}"
         write_json(df, path)
         counts.append((name, spark.read.text(path).count()))

@@ -32,11 +32,10 @@ def nightly_refresh(spark: SparkSession, folder: str, root: str) -> DataFrame:
     layers = ModelLayers(synced.table)
     built = build.model_build(spark, layers, f"{root}/models")
     checks = QualityChecks(layers, ledger, read_table(spark, folder, "source_keys"))
-    report = checks.report()
-    outputs.write_quality_report(spark, report, checks.run_stamp(), f"{root}/quality")
+    report = outputs.write_quality_report(spark, checks.report(), checks.run_stamp(), f"{root}/quality")
     if built.published:
         # Dashboard data is published only from a build whose constraints hold.
-        outputs.export_datasets(spark, checks, f"{root}/site")
+        outputs.export_datasets(spark, checks, f"{root}/site", report)
     return report
 
 
