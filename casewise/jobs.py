@@ -432,7 +432,7 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.window_backfill(spark, folder, JOB_NOW)
+    return refresh.window_backfill(spark, folder, JOB_NOW, root=new_job_dir(spark, "backfill"))
 
 
 def stream_sync(spark: SparkSession, folder: str) -> DataFrame:

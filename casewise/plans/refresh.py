@@ -11,6 +11,7 @@ still computed and written, since it describes the new state.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +41,14 @@ def nightly_refresh(spark: SparkSession, folder: str, root: str) -> DataFrame:
 
 
 def window_backfill(spark: SparkSession, folder: str, now: dt.datetime,
-                    days: int = config.RETENTION_DAYS) -> DataFrame:
+                    days: int = config.RETENTION_DAYS, root: str | None = None) -> DataFrame:
     """Refetch the whole window from the landed feed when the state calls for it.
 
     A backfill is needed when the state has no cursor or no coverage, or the
     window would start before the covered date. The window's feed rows, in
     cursor order, are merged as one run at ``now`` and the table is pruned.
-    Returns the new state row with the number of rows scanned and kept.
+    Returns the new state row with the number of rows scanned and kept; with
+    ``root``, a backfill also writes the new table and appends the state row.
     """
     state = read_table(spark, folder, "extract_state").orderBy(F.col("id").desc()).limit(1).collect()
     ws = merge.window_start_for(now, days)
@@ -62,6 +64,15 @@ def window_backfill(spark: SparkSession, folder: str, now: dt.datetime,
     plan = merge.plan_merge(target, pages, [run], prune=True)
     table = merge.final_table(plan).select(*WAREHOUSE_FIELDS)
     cursor = rows.agg(F.max(F.struct("_sys_updated_at", "unique_key")).alias("c"))
+    if needed and root is not None:
+        snapshot = f"{root}/warehouse/snapshot-{uuid.uuid4().hex[:12]}"
+        table.write.mode("errorifexists").parquet(snapshot)
+        table = spark.read.parquet(snapshot)
+        cursor.select(
+            F.lit(run_id).alias("run_id"), F.col("c._sys_updated_at").alias("watermark_updated_at"),
+            F.col("c.unique_key").alias("watermark_unique_key"), F.lit(ws_text).alias("covered_from"),
+            F.lit(snapshot).alias("snapshot"),
+        ).write.mode("append").parquet(f"{root}/state")
     return cursor.select(
         F.lit("backfill" if needed else "incremental").alias("mode"),
         F.lit(ws_text).alias("window_start"),
