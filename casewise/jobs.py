@@ -163,10 +163,6 @@ def backlog_top_agencies(spark: SparkSession, folder: str) -> DataFrame:
     return reports.backlog_top_agencies(backlog_by_agency(spark, folder))
 
 
-def resolution_by_agency_min(spark: SparkSession, folder: str,
-                             min_n: int = config.REPORT_MIN_N) -> DataFrame:
-    return reports.resolution_by_agency(layers(spark, folder).resolution, min_n)
-
 
 # Feed handling and the incremental load.
 

@@ -144,11 +144,6 @@ def landed_rows(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     return rows.join(used, "delivery_id").select("run_id", "page", *KEYED_FIELDS)
 
 
-def version_order(u: Column) -> Column:
-    """Sort key of a version: NULL update times rank lowest."""
-    return F.struct(u.isNotNull().alias("_has"), u.alias("_u"))
-
-
 def dedupe_latest(landed: DataFrame, group: tuple[str, ...] = ("run_id", "page")) -> DataFrame:
     """One row per (group, key): the greatest ``_sys_updated_at`` as text.
 

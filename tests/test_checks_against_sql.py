@@ -1,7 +1,6 @@
 """Feed, reconciliation, quality and constraint jobs agree with DuckDB SQL."""
 
 import pytest
-from pyspark.sql import functions as F
 
 import compare
 from casewise import jobs
