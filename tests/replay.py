@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import unicodedata
 
 import pandas as pd
 
@@ -17,16 +18,16 @@ FIELDS = ["_sys_id", "_sys_created_at", "_sys_updated_at", "created_date", "clos
           "borough", "incident_zip", "open_data_channel_type", "latitude", "longitude"]
 TIE_FIELDS = [f for f in FIELDS if f != "_sys_updated_at"]
 _ISO = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?)?")
-_ZS = re.compile(r"^[\s   -   　]+|[\s   -   　]+$")
 
 
 def _strip_spaces(s: str) -> str:
-    out = s
-    while out and (out[0] in "     　" or " " <= out[0] <= " "):
-        out = out[1:]
-    while out and (out[-1] in "     　" or " " <= out[-1] <= " "):
-        out = out[:-1]
-    return out
+    """Drop leading and trailing Unicode space separators (category Zs)."""
+    i, j = 0, len(s)
+    while i < j and unicodedata.category(s[i]) == "Zs":
+        i += 1
+    while j > i and unicodedata.category(s[j - 1]) == "Zs":
+        j -= 1
+    return s[i:j]
 
 
 def parse_local(text):
