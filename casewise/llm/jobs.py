@@ -2,12 +2,43 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.llm import simhash
+from casewise.llm import packing, pieces, simhash
 from casewise.llm.common import read_table
 
+SEQUENCE_TOKENS = 2048
+DOCUMENT_END_ID = 1
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text decoded from them."""
+    found = pieces.round_trip(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token pieces, packed into sequences of 2,048 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    tokens = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, DOCUMENT_END_ID)
+    found = tokens.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack(found, SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents: three-word shingles, at most three differing bits."""
