@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.llm import packing, pieces, simhash
+from casewise.llm import languages, packing, pieces, private, simhash
 from casewise.llm.common import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -19,6 +19,35 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(folds: int) -> F.Column:
+    """A document's fold, from a checksum of its id; it stays the same in any order of rows."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: plain counts per kind, a digest of the plain spans, all spans."""
+    found = private.personal_data(read_table(spark, folder, "documents"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    kinds = F.transform(plain, lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, kind)) for kind in private.KINDS]
+    counts = [(F.size(kinds) - others).cast("long").alias(f"n_{kind}") for kind, others in zip(private.KINDS, counts)]
+    return found.select("doc_id", *counts, F.sha2(told(plain), 256).alias("base_sha256"),
+                        told(F.col("spans")).alias("spans"),
+                        F.size(F.filter("spans", lambda s: s["disguised"])).cast("long").alias("n_disguised"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    found = languages.identify(docs, languages.learn(docs.where(fold(5) != 0)))
+    main = F.try_element_at("languages", F.lit(1))
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"),
+                        F.coalesce(main["lang"], F.lit("und")).alias("lang_pred"),
+                        F.coalesce(main["share"], F.lit(0.0)).alias("score"), "languages")
+
+
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's piece ids and of the text decoded from them."""
     found = pieces.round_trip(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
