@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.llm import languages, packing, pieces, private, simhash
+from casewise.llm import languages, packing, pieces, private, simhash, suffix_tree
 from casewise.llm.common import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -38,6 +38,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
                         F.size(F.filter("spans", lambda s: s["disguised"])).cast("long").alias("n_disguised"))
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's text is, learned from six sevenths of the documents."""
+    docs = read_table(spark, folder, "documents")
+    found = suffix_tree.scores(docs, docs.where(fold(7) != 2))
+    return found.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The main language of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, folder, "documents")
