@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.llm import languages, packing, pieces, private, simhash, suffix_tree
+from casewise.llm import boilerplate, languages, packing, pieces, private, simhash, suffix_tree
 from casewise.llm.common import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -38,6 +38,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
                         F.size(F.filter("spans", lambda s: s["disguised"])).cast("long").alias("n_disguised"))
 
 
+def site_unique_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that ten or more sources share."""
+    found = boilerplate.without_shared_lines(read_table(spark, folder, "documents"), "source", min_sites=10)
+    return found.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), "lines_removed")
+
+
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document's text is, learned from six sevenths of the documents."""
     docs = read_table(spark, folder, "documents")
