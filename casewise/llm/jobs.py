@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.llm import boilerplate, languages, packing, pieces, private, simhash, suffix_tree
+from casewise.llm import boilerplate, languages, packing, pieces, private, simhash, spots, suffix_tree
 from casewise.llm.common import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -44,6 +44,16 @@ def site_unique_text(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), "lines_removed")
 
 
+def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    found = spots.edited_likeness(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.length("text").cast("long").alias("n_chars"),
+                        F.sha2("edited", 256).alias("edited_sha256"),
+                        spots.fingerprint("signatures").alias("fingerprint"),
+                        spots.fingerprint("edited_signatures").alias("edited_fingerprint"),
+                        "near_edited", "near_next")
+
+
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document's text is, learned from six sevenths of the documents."""
     docs = read_table(spark, folder, "documents")
