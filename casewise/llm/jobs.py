@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.llm import boilerplate, languages, packing, pieces, private, simhash, spots, suffix_tree
+from casewise.llm import boilerplate, languages, packing, pieces, private, simhash, spots, suffix_tree, wrappers
 from casewise.llm.common import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -44,6 +44,12 @@ def site_unique_text(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), "lines_removed")
 
 
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = wrappers.main_text(read_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness."""
     found = spots.edited_likeness(read_table(spark, folder, "documents"))
