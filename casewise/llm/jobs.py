@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.llm import boilerplate, languages, packing, pieces, private, simhash, spots, suffix_tree, wrappers
+from casewise.llm import boilerplate, languages, neighbours, packing, pieces, private, simhash, spots, suffix_tree, wrappers
 from casewise.llm.common import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -60,6 +60,12 @@ def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
                         "near_edited", "near_next")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document's text is, learned from six sevenths of the documents."""
     docs = read_table(spark, folder, "documents")
