@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise.session import work_dir
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let tasks import this library where executors have no copy of it."""
+    context = spark.sparkContext
+    if any("casewise-library" in file for file in context.listFiles):
+        return
+    package = Path(__file__).resolve().parents[1]
+    archive = f"{tempfile.mkdtemp(prefix='casewise-')}/casewise-library.zip"
+    with zipfile.ZipFile(archive, "w") as target:
+        for file in sorted(package.rglob("*.py")):
+            target.write(file, file.relative_to(package.parent))
+    context.addPyFile(archive)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    share_library(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
