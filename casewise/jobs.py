@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casewise import config
 from casewise.operators import enrich, feed, marts, merge, reconcile, reports, staging
-from casewise.plans import build, outputs, refresh
+from casewise.plans import backfill, build, outputs, refresh, snapshot
 from casewise.plans.checks import QualityChecks
 from casewise.plans.layers import ModelLayers
 from casewise.plans.sync import SyncInputs, SyncResult, compute_sync, run_incremental_sync
@@ -171,6 +171,7 @@ SCAN_WINDOW_START = "2030-10-16T00:00:00"
 SCAN_CURSOR = ("2030-11-14T01:52:00.000Z", "10000000")
 # The clock of the retention, sample, profile and landing-housekeeping jobs.
 JOB_NOW = dt.datetime(2030, 11, 15, 6, 30, 0)
+BACKFILL_RUN_ID = "20301115T063000Z-api-000001"
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,7 +429,17 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.window_backfill(spark, folder, JOB_NOW, root=new_job_dir(spark, "backfill"))
+    """Fetch the window again, or only what changed, as the stored state asks for."""
+    result = backfill.window_backfill(
+        _raw(spark, folder), read_table(spark, folder, "source_requests"), read_table(spark, folder, "backfill_state"),
+        JOB_NOW, BACKFILL_RUN_ID)
+    return backfill.write_backfill(spark, result, new_job_dir(spark, "backfill"))
+
+
+def snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the captured sample envelopes into a new warehouse."""
+    load = snapshot.snapshot_load(read_table(spark, folder, "feed_snapshots"))
+    return snapshot.write_snapshot_load(spark, load, new_job_dir(spark, "snapshot"))
 
 
 def stream_sync(spark: SparkSession, folder: str) -> DataFrame:

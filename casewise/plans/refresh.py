@@ -1,4 +1,4 @@
-"""The nightly job and the window backfill.
+"""The nightly job.
 
 nightly: sync the pending runs -> append their ledger rows -> model build with
 constraints -> quality report -> dashboard export. Every step writes into its
@@ -10,19 +10,13 @@ still computed and written, since it describes the new state.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from casewise import config
-from casewise.operators import feed, merge
 from casewise.plans import build, outputs
 from casewise.plans.checks import QualityChecks
 from casewise.plans.layers import ModelLayers
 from casewise.plans.sync import SyncInputs, run_incremental_sync
-from casewise.schema import LEDGER_FIELDS, WAREHOUSE_FIELDS
+from casewise.schema import LEDGER_FIELDS
 from casewise.sources.tables import read_table
 
 
@@ -38,54 +32,3 @@ def nightly_refresh(spark: SparkSession, folder: str, root: str) -> DataFrame:
         # Dashboard data is published only from a build whose constraints hold.
         outputs.export_datasets(spark, checks, f"{root}/site", report)
     return report
-
-
-def window_backfill(spark: SparkSession, folder: str, now: dt.datetime,
-                    days: int = config.RETENTION_DAYS, root: str | None = None) -> DataFrame:
-    """Refetch the whole window from the landed feed when the state calls for it.
-
-    A backfill is needed when the state has no cursor or no coverage, or the
-    window would start before the covered date. The window's feed rows, in
-    cursor order, are merged as one run at ``now`` and the table is pruned.
-    Returns the new state row with the number of rows scanned and kept; with
-    ``root``, a backfill also writes the new table and appends the state row.
-    """
-    state = read_table(spark, folder, "extract_state").orderBy(F.col("id").desc()).limit(1).collect()
-    ws = merge.window_start_for(now, days)
-    ws_text = ws.strftime("%Y-%m-%dT00:00:00")
-    s = state[0] if state else None
-    needed = (s is None or s["watermark_updated_at"] is None or s["watermark_unique_key"] is None
-              or s["covered_from"] is None or ws_text < s["covered_from"])
-    target = read_table(spark, folder, "warehouse_requests")
-    rows = feed.keyset_scan(read_table(spark, folder, "feed_rows"), ws_text, None)
-    run_id = now.strftime("%Y%m%dT%H%M%SZ") + "-backfill"
-    run = merge.Run(run_id, 1, now, ws)
-    pages = feed.dedupe_latest(rows.select(F.lit(run_id).alias("run_id"), F.lit(1).alias("page"), "*"))
-    plan = merge.plan_merge(target, pages, [run], prune=True)
-    table = merge.final_table(plan).select(*WAREHOUSE_FIELDS)
-    cursor = rows.agg(F.max(F.struct("_sys_updated_at", "unique_key")).alias("c"))
-    if needed and root is not None:
-        snapshot = f"{root}/warehouse/snapshot-{uuid.uuid4().hex[:12]}"
-        table.write.mode("errorifexists").parquet(snapshot)
-        table = spark.read.parquet(snapshot)
-        cursor.select(
-            F.lit(run_id).alias("run_id"), F.col("c._sys_updated_at").alias("watermark_updated_at"),
-            F.col("c.unique_key").alias("watermark_unique_key"), F.lit(ws_text).alias("covered_from"),
-            F.lit(snapshot).alias("snapshot"),
-        ).write.mode("append").parquet(f"{root}/state")
-    return cursor.select(
-        F.lit("backfill" if needed else "incremental").alias("mode"),
-        F.lit(ws_text).alias("window_start"),
-        F.col("c._sys_updated_at").alias("watermark_updated_at"),
-        F.col("c.unique_key").alias("watermark_unique_key"),
-        F.lit(ws_text).alias("covered_from"),
-        rows.agg(F.count(F.lit(1))).scalar().alias("rows_scanned"),
-        table.agg(F.count(F.lit(1))).scalar().alias("rows_kept"),
-    ) if needed else cursor.select(
-        F.lit("incremental").alias("mode"), F.lit(ws_text).alias("window_start"),
-        F.lit(s["watermark_updated_at"]).alias("watermark_updated_at"),
-        F.lit(s["watermark_unique_key"]).alias("watermark_unique_key"),
-        F.lit(s["covered_from"]).alias("covered_from"),
-        F.lit(0).cast("bigint").alias("rows_scanned"),
-        target.agg(F.count(F.lit(1))).scalar().alias("rows_kept"),
-    )

@@ -1,90 +1,96 @@
-"""Loading captured sample envelopes through the same merge as live runs.
+"""Loading captured sample envelopes into a warehouse of their own.
 
-A sample is loaded as runs of its own, one per envelope in id order, with the
-capture time as the run clock and as the source's observation time. It sets
-no cursor and prunes nothing, and it refuses a table that live runs already
-feed, since mixing a sample into live data would corrupt the reconciliation.
+Each envelope is one run, in order of capture. Its rows are cut into pages in cursor
+order, and pages apply one after another like a live load's: the last page that holds a
+key gives its row. Because the target starts empty and nothing is pruned, a key's final
+row and lineage follow from one aggregation over its pages.
+
+A sample never becomes a resume point: no state is written. A target that live runs feed
+is refused, since mixing a sample into it would corrupt its reconciliation.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewise import config
 from casewise.functions.parse import safe_timestamp, safe_utc_instant
-from casewise.operators import feed, merge
 from casewise.schema import KEYED_FIELDS, LEDGER_FIELDS, WAREHOUSE_FIELDS
 
-SNAPSHOT_SOURCE = "snapshot"
-MAX_ENVELOPES = 10000
+SNAPSHOT_SOURCE = "fixture"
+PAGE_ROWS = 1000
+DATA_FIELDS = [f for f in KEYED_FIELDS if f != "unique_key"]
 
 
 @dataclass
 class SnapshotLoad:
+    landed: DataFrame
     table: DataFrame
     ledger_rows: DataFrame
 
 
-def snapshot_runs(envelopes: DataFrame) -> list[merge.Run]:
-    """One run per envelope, in snapshot-id order; only envelope headers reach the driver."""
-    heads = (envelopes.select("snapshot_id", safe_utc_instant(F.col("fetched_at")).alias("t"))
-             .orderBy("snapshot_id").limit(MAX_ENVELOPES + 1).collect())
-    if len(heads) > MAX_ENVELOPES:
-        raise ValueError(f"more than {MAX_ENVELOPES} envelopes; load them in smaller groups")
-    runs = []
-    for i, h in enumerate(heads, start=1):
-        if h["t"] is None:
-            raise ValueError(f"envelope {h['snapshot_id']} has no readable capture time")
-        run_id = f"{h['t'].strftime('%Y%m%dT%H%M%SZ')}-{SNAPSHOT_SOURCE}-{h['snapshot_id']}"
-        runs.append(merge.Run(run_id, i, h["t"], h["t"]))
-    return runs
-
-
-def snapshot_load(spark: SparkSession, target: DataFrame, envelopes: DataFrame, ledger: DataFrame,
-                  page_size: int = 1000) -> SnapshotLoad:
-    if not ledger.where(F.col("source") == config.LIVE_SOURCE).isEmpty():
+def captures(envelopes: DataFrame) -> DataFrame:
+    """One row per envelope: its clock and the id of its run."""
+    clock = safe_utc_instant(F.col("fetched_at"))
+    run_id = F.concat(F.date_format("clock", "yyyyMMdd'T'HHmmss'Z'"), F.lit(f"-{SNAPSHOT_SOURCE}-"),
+                      F.col("snapshot_id").cast("string"))
+    return envelopes.select("snapshot_id", clock.alias("clock"), "rows").withColumn("run_id", run_id)
+
+
+def landed_pages(runs: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
+    """The envelopes' rows with their run and page."""
+    order = Window.partitionBy("snapshot_id").orderBy(
+        F.asc_nulls_first("_sys_updated_at"), "unique_key")
+    rows = runs.select("snapshot_id", "clock", "run_id", F.explode("rows").alias("r")).select(
+        "snapshot_id", "clock", "run_id", *[F.col(f"r.{f}").alias(f) for f in KEYED_FIELDS])
+    page = F.floor((F.row_number().over(order) - 1) / page_rows) + 1
+    return rows.where("unique_key IS NOT NULL").withColumn("page", page.cast("int"))
+
+
+def snapshot_load(envelopes: DataFrame, ledger: DataFrame | None = None) -> SnapshotLoad:
+    """Merge all envelopes into an empty table. ``ledger`` is the target's, if it has one."""
+    if ledger is not None and not ledger.where(F.col("source") == config.LIVE_SOURCE).isEmpty():
         raise ValueError("the table is fed by live runs; a sample load would mix into it")
-    runs = snapshot_runs(envelopes)
-    ids = spark.createDataFrame([(int(r.run_id.rsplit("-", 1)[1]), r.run_id) for r in runs],
-                                "snapshot_id long, run_id string")
-    rows = envelopes.select("snapshot_id", F.posexplode("rows").alias("pos", "r")).join(
-        F.broadcast(ids), "snapshot_id").select(
-        "run_id", (F.floor(F.col("pos") / page_size) + 1).cast("int").alias("page"),
-        *[F.col(f"r.{f}").alias(f) for f in KEYED_FIELDS])
-    pages = feed.dedupe_latest(rows)
-    plan = merge.plan_merge(target, pages, runs, prune=False)
-    table = merge.final_table(plan).select(*WAREHOUSE_FIELDS)
-    counts = merge.page_counts(plan, pages).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum("n_inserted").alias("rows_inserted"),
-        F.sum("n_updated").alias("rows_updated"))
-    stats = rows.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("rows_fetched"), F.count_distinct("unique_key").alias("_keys"),
-        F.min(F.to_date(safe_timestamp(F.col("created_date")))).alias("_first_day"))
-    runs_df = merge.runs_frame(spark, runs)
-    zero = F.lit(0)
-    ledger_rows = runs_df.join(stats, "run_id", "left").join(counts, "run_id", "left").select(
-        "run_id", F.lit(SNAPSHOT_SOURCE).alias("source"), F.lit(SNAPSHOT_SOURCE).alias("mode"),
-        F.col("clock").alias("started_at"), F.col("clock").alias("finished_at"),
-        F.col("clock").alias("source_as_of"),
-        F.date_format("_first_day", "yyyy-MM-dd'T'00:00:00").alias("window_start"),
-        F.lit(None).cast("string").alias("watermark_before"), F.lit(None).cast("string").alias("watermark_after"),
-        F.coalesce("pages", zero).cast("int").alias("pages"),
-        F.coalesce("rows_fetched", zero).cast("int").alias("rows_fetched"),
-        (F.coalesce("rows_fetched", zero) - F.coalesce("_keys", zero)).cast("int").alias("rows_duplicate_in_run"),
-        F.coalesce("rows_inserted", zero).cast("int").alias("rows_inserted"),
-        F.coalesce("rows_updated", zero).cast("int").alias("rows_updated"),
-        zero.cast("int").alias("rows_pruned"), F.lit("success").alias("status"),
-    ).select(*LEDGER_FIELDS)
-    return SnapshotLoad(table, ledger_rows)
-
-
-def write_snapshot_load(spark: SparkSession, result: SnapshotLoad, root: str) -> str:
-    """Write the loaded table to a new folder and append its ledger rows."""
-    path = f"{root}/warehouse/snapshot-{uuid.uuid4().hex[:12]}"
-    result.table.write.mode("errorifexists").parquet(path)
-    result.ledger_rows.write.mode("append").parquet(f"{root}/ledger")
-    return path
+    runs = captures(envelopes)
+    landed = landed_pages(runs)
+    newest = F.max(F.struct(F.col("_sys_updated_at").isNotNull(), "_sys_updated_at", F.struct(*DATA_FIELDS).alias("v")))
+    pages = landed.groupBy("clock", "snapshot_id", "run_id", "page", "unique_key").agg(newest.alias("best"))
+    place = F.struct("clock", "snapshot_id", "page", "run_id", F.col("best.v").alias("v"))
+    per_key = pages.groupBy("unique_key").agg(
+        F.max(place).alias("last"), F.min(F.struct("clock", "snapshot_id", "page")).alias("first"),
+        F.count("*").cast("int").alias("_load_count"))
+    table = per_key.select(
+        "unique_key", *[F.col(f"last.v.{f}").alias(f) for f in DATA_FIELDS],
+        F.col("first.clock").alias("_first_loaded_at"), F.col("last.clock").alias("_last_loaded_at"),
+        F.col("last.run_id").alias("_last_run_id"), "_load_count").select(*WAREHOUSE_FIELDS)
+
+    created_in = pages.groupBy("unique_key").agg(F.min(F.struct("clock", "snapshot_id", "page", "run_id")).alias("f"))
+    inserted = created_in.groupBy(F.col("f.run_id").alias("run_id")).agg(F.count("*").alias("inserted"))
+    merged = pages.groupBy("run_id").agg(F.count("*").alias("merged"))
+    fetched = landed.groupBy("run_id").agg(
+        F.count("*").alias("fetched"), F.count_distinct("unique_key").alias("keys"), F.max("page").alias("pages"),
+        F.min(F.to_date(safe_timestamp(F.col("created_date")))).alias("first_day"))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("int")
+    values = {
+        "run_id": F.col("run_id"), "source": F.lit(SNAPSHOT_SOURCE), "mode": F.lit(SNAPSHOT_SOURCE),
+        "started_at": F.col("clock"), "finished_at": F.col("clock"), "source_as_of": F.col("clock"),
+        "window_start": F.date_format("first_day", "yyyy-MM-dd'T'00:00:00"),
+        "watermark_before": F.lit(None).cast("string"), "watermark_after": F.lit(None).cast("string"),
+        "pages": number(F.col("pages")), "rows_fetched": number(F.col("fetched")),
+        "rows_duplicate_in_run": number(F.col("fetched") - F.col("keys")), "rows_inserted": number(F.col("inserted")),
+        "rows_updated": number(F.col("merged") - F.coalesce("inserted", F.lit(0))), "rows_pruned": F.lit(0),
+        "status": F.lit("success")}
+    ledger_rows = runs.drop("rows").join(fetched, "run_id", "left").join(merged, "run_id", "left") \
+        .join(inserted, "run_id", "left").select(*[values[f].alias(f) for f in LEDGER_FIELDS])
+    return SnapshotLoad(landed, table, ledger_rows)
+
+
+def write_snapshot_load(spark: SparkSession, load: SnapshotLoad, root: str) -> DataFrame:
+    """Land the pages, then write the table and its ledger; returns the written table."""
+    load.landed.drop("clock").write.parquet(f"{root}/landing")
+    load.table.write.parquet(f"{root}/warehouse")
+    load.ledger_rows.write.mode("append").parquet(f"{root}/ledger")
+    return spark.read.parquet(f"{root}/warehouse")

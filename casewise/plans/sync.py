@@ -113,7 +113,8 @@ def compute_sync(spark: SparkSession, inputs: SyncInputs, landed: DataFrame | No
     if checkpoint:
         plan = merge.MergePlan(plan.flagged.checkpoint(eager=True), plan.runs, plan.prune)
     table = merge.final_table(plan)
-    counts = merge.page_counts(plan, pages)
+    gate = feed.stale_batch_gate(inputs.deliveries)
+    counts = merge.page_counts(plan, pages, gate)
 
     run_stats = feed.run_fetch_stats(landed)
     chain = cursor_chain(spark, runs, run_stats, inputs.state)
@@ -123,7 +124,6 @@ def compute_sync(spark: SparkSession, inputs: SyncInputs, landed: DataFrame | No
         F.col("after.k").alias("watermark_unique_key"),
         F.col("covered_after").alias("covered_from"),
     )
-    gate = feed.stale_batch_gate(inputs.deliveries)
     statuses = feed.run_status(inputs.deliveries)
     pages_per_run = gate.groupBy("run_id").agg(F.count(F.lit(1)).alias("pages"))
     fetched = run_stats.select("run_id", "rows_fetched", "rows_duplicate")

@@ -39,41 +39,7 @@ def conform(df: DataFrame, layout: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-# The table whose rows carry heavy per-row parsing (staging); the feed and
-# the key listing are mostly grouped and joined, which shuffles them anyway.
-ROW_TABLES = {"warehouse_requests"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A small table in one Parquet row group is read by a single task, leaving
-    the per-row parsing on one core. Such a scan is spread round-robin over
-    the cores; a large table already has more splits than cores and is left
-    alone, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(folder, name))
     layout = KNOWN_LAYOUTS.get(name)
-    if layout is not None:
-        df = conform(df, layout)
-    return spread(df) if name in ROW_TABLES else df
-
-
-class Tables:
-    """Lazy access to the tables of one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+    return df if layout is None else conform(df, layout)

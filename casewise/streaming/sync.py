@@ -8,7 +8,7 @@ the first load time is the clock of the smallest run, the last load time and
 run id come from the greatest run.
 
 Commits: every batch writes a new table folder and then appends one commit
-row (batch id, folder). A batch id already committed is skipped, so a batch
+row (batch id, folders of the table and of the pairs applied). A batch id already committed is skipped, so a batch
 the engine replays after a failure is applied once. The stream checkpoint
 records the files consumed, so a restart neither loses nor repeats a batch.
 """
@@ -24,6 +24,7 @@ from casewise.operators import feed
 from casewise.schema import FEED_DELIVERY_ROW_SCHEMA, KEYED_FIELDS, WAREHOUSE_FIELDS
 
 DATA_FIELDS = [f for f in KEYED_FIELDS if f != "unique_key"]
+COMMIT_SCHEMA = "batch_id long, table string, pairs string, committed_at timestamp_ntz"
 _TIE_FIELDS = [f for f in DATA_FIELDS if f != "_sys_updated_at"]
 
 
@@ -36,17 +37,21 @@ def _version(prefix: str = "") -> F.Column:
     return F.struct(u.isNotNull().alias("_has"), F.coalesce(u, F.lit("")).alias("_u"))
 
 
-def merge_batch(current: DataFrame, batch: DataFrame, counted: DataFrame) -> DataFrame:
-    """Apply one batch of feed rows to ``current`` (warehouse layout plus a
-    ``_stream_new`` flag marking keys the stream created)."""
-    rows = batch.join(counted, "delivery_id")
+def merge_batch(current: DataFrame, rows: DataFrame, new_pairs: DataFrame) -> DataFrame:
+    """Apply one batch of counted feed rows to ``current`` (warehouse layout plus
+    a ``_stream_new`` flag marking keys the stream created).
+
+    ``new_pairs`` holds the (unique_key, delivery_id) pairs that no earlier batch
+    applied: a delivery split over batches raises a key's load count once.
+    """
     per_key = rows.groupBy("unique_key").agg(
         F.max(F.struct(_version().alias("v"), *[F.col(f) for f in _TIE_FIELDS + ["_sys_updated_at"]]))
         .alias("_best"),
-        F.count_distinct("delivery_id").alias("_n"),
         F.min("run_id").alias("_first_run"),
         F.max("run_id").alias("_last_run"),
     )
+    loads = new_pairs.groupBy("unique_key").agg(F.count("*").alias("_n"))
+    per_key = per_key.join(loads, "unique_key", "left")
     cur = current.select(*[F.col(c).alias(f"c_{c}") for c in current.columns])
     joined = cur.join(per_key, cur["c_unique_key"] == per_key["unique_key"], "full_outer")
     has_cur = F.col("c_unique_key").isNotNull()
@@ -80,11 +85,12 @@ class _Committer:
         self.initial = target.select(*WAREHOUSE_FIELDS, F.lit(False).alias("_stream_new"))
 
     def commits(self) -> list:
-        path = f"{self.root}/commits"
-        try:
-            return self.spark.read.parquet(path).orderBy("batch_id").collect()
-        except Exception:
+        """The commit rows so far. Only a log that does not exist yet is empty; any
+        other trouble with reading it must stop the stream, or data would be lost."""
+        log = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits")
+        if not log.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(log):
             return []
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits").orderBy("batch_id").collect()
 
     def current(self) -> DataFrame:
         done = self.commits()
@@ -94,13 +100,19 @@ class _Committer:
         done = self.commits()
         if any(r["batch_id"] == batch_id for r in done):
             return
-        merged = merge_batch(self.current(), batch, self.counted)
+        rows = batch.join(self.counted, "delivery_id")
+        pairs = rows.select("unique_key", "delivery_id").distinct()
+        if done:
+            earlier = self.spark.read.parquet(*(r["pairs"] for r in done))
+            pairs = pairs.join(earlier, ["unique_key", "delivery_id"], "left_anti")
+        applied = f"{self.root}/pairs/batch-{batch_id:09d}"
+        pairs.write.mode("overwrite").parquet(applied)
+        merged = merge_batch(self.current(), rows, self.spark.read.schema(pairs.schema).parquet(applied))
         table = f"{self.root}/tables/batch-{batch_id:09d}"
         merged.write.mode("overwrite").parquet(table)
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(batch_id, table, stamp)],
-                                   "batch_id long, table string, committed_at timestamp_ntz") \
-            .write.mode("append").parquet(f"{self.root}/commits")
+        self.spark.createDataFrame([(batch_id, table, applied, stamp)], COMMIT_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
 
 def single_file_glob(path: str) -> str:

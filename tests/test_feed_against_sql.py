@@ -1,18 +1,15 @@
-"""Feed, reconciliation, quality and constraint jobs agree with DuckDB SQL."""
+"""Feed and reconciliation jobs agree with DuckDB SQL."""
 
 import pytest
 
 import compare
 from casewise import jobs
-from casewise.operators import oracle_checks_sql as Q
+from casewise.operators import feed_sql as Q
 
 FULL = [
     "raw_projection", "keyset_scan", "keyset_batches", "stale_batch_gate", "landing_sink", "redelivery_count",
     "landing_prune", "retention_prune", "json_feed_scan", "additive_schema_upgrade", "key_diff",
-    "daily_count_diff", "reconciliation_summary", "publication_lag", "freshness", "duplicate_rate",
-    "source_count", "closed_before_created", "complete_days", "expect_unique", "expect_accepted_values",
-    "expect_volume_reconciles", "expect_backlog_reconciles", "expect_grain_unique", "expect_median_censoring",
-    "expect_quantiles_ordered", "expect_not_null",
+    "daily_count_diff", "reconciliation_summary", "duplicate_rate", "source_count",
 ]
 
 
@@ -45,13 +42,6 @@ def test_update_batch_counts(spark, data_dir, folder):
     assert compare.diff(df, compare.duckdb_over(path), Q.UPDATE_BATCH_COUNTS_SQL) is None
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_late_arriving_counts(spark, data_dir, folder):
-    path = f"{data_dir}/{folder}"
-    df = jobs.late_arriving(spark, path).select("status", "updates", "updates_old")
-    assert compare.diff(df, compare.duckdb_over(path), Q.LATE_ARRIVING_COUNTS_SQL) is None
-
-
 def test_keyset_batches_small_pages(spark, data_dir):
     """Pages of 7 rows over the scan, against a plain ordered numbering."""
     from casewise.operators import feed

@@ -5,7 +5,7 @@ import tempfile
 import pandas as pd
 
 import compare
-from casewise.operators import oracle_sql as O
+from casewise.operators import feed_sql as O
 from casewise.sources.tables import read_table
 from casewise.streaming import sync as streaming_sync
 
