@@ -17,7 +17,7 @@ from casewise.plans import backfill, build, outputs, refresh, snapshot
 from casewise.plans.checks import QualityChecks
 from casewise.plans.layers import ModelLayers
 from casewise.plans.sync import SyncInputs, SyncResult, compute_sync, run_incremental_sync
-from casewise.session import new_job_dir
+from casewise.session import new_job_dir, stable_dir
 from casewise.sources import exports, landing, snapshots
 from casewise.sources import ledger as ledger_source
 from casewise.sources.tables import read_table, table_path
@@ -247,8 +247,8 @@ def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the pending runs, writing landing, table, state and ledger."""
-    out = run_incremental_sync(spark, SyncInputs.from_folder(spark, folder), new_job_dir(spark, "sync"))
+    """Apply the runs still pending, writing landing, table, state and ledger."""
+    out = run_incremental_sync(spark, SyncInputs.from_folder(spark, folder), stable_dir(spark, "sync", folder))
     return out.table
 
 
@@ -409,14 +409,11 @@ def expect_quantiles_ordered(spark: SparkSession, folder: str) -> DataFrame:
 # Builds, exports and the nightly job.
 
 def mart_materialize(spark: SparkSession, folder: str) -> DataFrame:
-    lay = layers(spark, folder)
-    build.materialize_marts(spark, lay, new_job_dir(spark, "marts"))
-    return build.relation_counts(spark, stored=True)
+    return build.materialize_marts(spark, layers(spark, folder), stable_dir(spark, "models"))
 
 
 def model_build(spark: SparkSession, folder: str) -> DataFrame:
-    result = build.model_build(spark, layers(spark, folder), new_job_dir(spark, "build"))
-    return result.counts
+    return build.model_build(spark, layers(spark, folder), stable_dir(spark, "models")).counts
 
 
 def json_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,13 +76,13 @@ def expect_backlog_reconciles(enriched: DataFrame, backlog: DataFrame) -> DataFr
 def expect_grain_unique(volume: DataFrame, resolution: DataFrame, backlog: DataFrame) -> DataFrame:
     grains = [
         ("fct_daily_volume", volume,
-         [F.date_format("created_day", "yyyy-MM-dd"), F.col("borough"), F.col("complaint_type")]),
+         [F.col("created_day"), F.col("borough"), F.col("complaint_type")]),
         ("agg_resolution_time", resolution, [F.col("agency"), F.col("complaint_type")]),
         ("agg_open_backlog_aging", backlog, [F.col("agency"), F.col("complaint_type"), F.col("age_bucket")]),
     ]
     parts = [
-        df.groupBy(F.concat_ws("|", *cols).alias("grain")).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1).select(F.lit(model).alias("model"), "grain")
+        df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1).select(F.lit(model).alias("model"), F.concat_ws("|", *cols).alias("grain"))
         for model, df, cols in grains
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -1,14 +1,13 @@
-"""The three marts: daily volume, censored resolution quantiles, backlog aging.
+"""The three marts: requests per day, resolution times and the open backlog.
 
-Resolution quantiles are censored: a request still open ranks as +infinity, so a
-quantile is exact whenever it lands on a closed request and NULL otherwise.
-The agency rollup is computed from request rows with grouping sets, never from
-detail rows, because quantiles do not re-aggregate.
+A request that is still open counts among the slowest of its group, so quantiles of
+resolution time do not improve just because slow cases are unfinished. A quantile that
+falls on such a request is unknown (NULL).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewise import config
@@ -49,30 +48,32 @@ def _finite(c: Column) -> Column:
 
 
 def resolution_time(cohort: DataFrame, rollup_label: str = config.ROLLUP_LABEL) -> DataFrame:
-    """Per (agency, type) and per agency: counts and censored median and p90.
+    """Per (agency, type) and per agency: counts, and median and p90 of the hours.
 
-    ``percentile_disc`` returns the value at rank ceil(n*q) among the sorted
-    hours. It keeps one counter per distinct value, so a huge group costs memory
-    in its number of distinct durations, not its rows.
+    Requests are first counted per distinct duration, which spreads large groups over
+    the cluster. A quantile is then the first duration whose running count reaches its
+    rank, so no task holds the values of a group in memory.
     """
-    grouped = cohort.groupingSets(
-        [["agency", "complaint_type"], ["agency"]], "agency", "complaint_type"
-    ).agg(
-        F.grouping("complaint_type").alias("_is_rollup"),
-        F.count(F.lit(1)).alias("n_requests"),
-        F.count_if(~F.col("is_open")).alias("n_closed"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").alias("_median"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY hours)").alias("_p90"),
-    )
-    return grouped.select(
-        "agency",
-        F.when(F.col("_is_rollup") == 1, F.lit(rollup_label))
-        .otherwise(F.col("complaint_type")).alias("complaint_type"),
-        "n_requests", "n_closed",
+    keys = ["agency", "complaint_type", "is_rollup"]
+    per_type = cohort.groupBy("agency", "complaint_type", "hours").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("is_open")).alias("closed"))
+    per_type = per_type.withColumn("is_rollup", F.lit(False))
+    per_agency = per_type.groupBy("agency", "hours").agg(F.sum("n").alias("n"), F.sum("closed").alias("closed"))
+    counted = per_type.unionByName(
+        per_agency.withColumns({"complaint_type": F.lit(rollup_label), "is_rollup": F.lit(True)}))
+    group = Window.partitionBy(*keys)
+    ranked = counted.select(
+        "*", F.sum("n").over(group.orderBy("hours")).alias("upto"), F.sum("n").over(group).alias("total"))
+    reaches = lambda tenths: F.min(F.when(F.col("upto") * 10 >= F.col("total") * tenths, F.col("hours")))
+    return ranked.groupBy(*keys).agg(
+        F.sum("n").alias("n_requests"), F.sum("closed").alias("n_closed"),
+        reaches(5).alias("_median"), reaches(9).alias("_p90"),
+    ).select(
+        "agency", "complaint_type", "n_requests", "n_closed",
         ((F.col("n_requests") - F.col("n_closed")).cast("double") / F.col("n_requests")).alias("share_open"),
         _finite(F.col("_median")).alias("median_hours"),
         _finite(F.col("_p90")).alias("p90_hours"),
-        (F.col("_is_rollup") == 1).alias("is_rollup"),
+        "is_rollup",
     )
 
 

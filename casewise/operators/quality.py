@@ -25,17 +25,17 @@ INF = float("inf")
 def publication_lag(staged: DataFrame, late_hours: float = config.LATE_PUBLICATION_HOURS) -> DataFrame:
     """Interpolated p50 and p90 of creation-to-publication hours, share late, count.
 
-    ``percentile`` is exact: it keeps a counter per distinct lag (whole
-    seconds), merged across partitions.
+    Rows are first counted per whole second of lag, so the exact quantiles see each
+    distinct lag once, whatever the number of rows.
     """
-    lags = staged.where(F.col("published_at_utc").isNotNull()).select(
-        (whole_seconds_between(F.col("created_at_utc"), F.col("published_at_utc")).cast("double")
-         / F.lit(3600.0)).alias("h"))
-    q = F.percentile(F.col("h"), [0.5, 0.9])
+    seconds = whole_seconds_between(F.col("created_at_utc"), F.col("published_at_utc"))
+    lags = (staged.where(F.col("published_at_utc").isNotNull()).groupBy(seconds.alias("s"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select((F.col("s").cast("double") / F.lit(3600.0)).alias("h"), "n"))
     return lags.agg(
-        q.alias("_q"),
-        F.avg(F.when(F.col("h") > late_hours, 1.0).otherwise(0.0)).alias("share_late"),
-        F.count(F.lit(1)).alias("n"),
+        F.percentile(F.col("h"), [0.5, 0.9], F.col("n")).alias("_q"),
+        (F.sum(F.when(F.col("h") > late_hours, F.col("n")).otherwise(0)).cast("double") / F.sum("n")).alias("share_late"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
     ).select(F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"), "share_late", "n")
 
 

@@ -7,6 +7,7 @@ full to a new folder, and publishing is the final step after the checks.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from casewise.operators import expect
 from casewise.plans.layers import ModelLayers
+from casewise.session import path_exists
 
 MART_NAMES = ("daily_volume", "resolution_time", "backlog_aging")
 LAYER_NAMES = ("staged_requests", "enriched_requests")
@@ -56,55 +58,77 @@ class BuildResult:
     published: bool
     counts: DataFrame
     violations: dict[str, int] = field(default_factory=dict)
-    mart_paths: dict[str, str] = field(default_factory=dict)
 
 
-def materialize_marts(spark: SparkSession, layers: ModelLayers, out_dir: str) -> dict[str, str]:
-    """Write the three marts in full under ``out_dir`` and register all five
-    relations as temporary views."""
-    paths = {}
+PUBLISHED_SCHEMA = "build string, published_at timestamp"
+
+
+def write_marts(layers: ModelLayers, root: str) -> str:
+    """Write the three marts in full to a new build folder; nothing reads it yet."""
+    build = f"{root}/builds/{uuid.uuid4().hex}"
     for name in MART_NAMES:
-        path = f"{out_dir}/{name}"
-        getattr(layers, name).write.mode("overwrite").parquet(path)
-        spark.read.parquet(path).createOrReplaceTempView(name)
-        paths[name] = path
-    layers.staged.createOrReplaceTempView("staged_requests")
-    layers.enriched.createOrReplaceTempView("enriched_requests")
-    return paths
+        getattr(layers, name).write.parquet(f"{build}/{name}")
+    return build
+
+
+def relations(spark: SparkSession, layers: ModelLayers, build: str) -> dict[str, DataFrame]:
+    """The two layers as plans and the marts as written."""
+    marts = {name: spark.read.parquet(f"{build}/{name}") for name in MART_NAMES}
+    return {"staged_requests": layers.staged, "enriched_requests": layers.enriched, **marts}
 
 
-def relation_counts(spark: SparkSession, stored: bool) -> DataFrame:
-    """Row counts of the five registered relations."""
+def publish(spark: SparkSession, found: dict[str, DataFrame], build: str, root: str) -> None:
+    """Make a build the current one: note it last of all, then give its relations their names.
+
+    Builds are noted by appending, so a crash leaves either the old or the new one current.
+    """
+    now = F.current_timestamp()
+    spark.range(1).select(F.lit(build).alias("build"), now.alias("published_at")).coalesce(1) \
+        .write.mode("append").parquet(f"{root}/published")
+    for name, df in found.items():
+        df.createOrReplaceTempView(name)
+
+
+def current_build(spark: SparkSession, root: str) -> str | None:
+    """The folder of the build published last; other sessions find the marts there."""
+    if not path_exists(spark, f"{root}/published"):
+        return None
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{root}/published").agg(
+        F.max_by("build", "published_at")).first()[0]
+
+
+def relation_counts(found: dict[str, DataFrame], stored: bool) -> DataFrame:
+    """Row counts of the relations, and whether they are stored."""
     rows = None
-    for name in LAYER_NAMES + MART_NAMES:
-        part = spark.table(name).agg(F.count(F.lit(1)).alias("n_rows")).select(
+    for name, df in found.items():
+        part = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("relation"), F.lit(name in MART_NAMES).alias("stored"), "n_rows")
         rows = part if rows is None else rows.unionByName(part)
     return rows if stored else rows.drop("stored")
 
 
-def model_build(spark: SparkSession, layers: ModelLayers, out_dir: str) -> BuildResult:
-    """Build marts into a staging folder, check, and publish on success.
+def materialize_marts(spark: SparkSession, layers: ModelLayers, root: str) -> DataFrame:
+    """Rebuild and publish the marts without checking them; returns the relations' row counts."""
+    build = write_marts(layers, root)
+    found = relations(spark, layers, build)
+    publish(spark, found, build, root)
+    return relation_counts(found, stored=True)
 
-    Publishing writes a marker file naming the build; a blocked build leaves
-    the previously published marker untouched.
+
+def model_build(spark: SparkSession, layers: ModelLayers, root: str) -> BuildResult:
+    """Build the marts, run every constraint, and publish only if none of severity error has rows.
+
+    A blocked build stays in its own folder: names and the note of the current build keep
+    pointing to the build before.
     """
-    staging_dir = f"{out_dir}/build"
-    layers.persist()
-    paths = materialize_marts(spark, layers, staging_dir)
+    build = write_marts(layers, root)
+    found = relations(spark, layers, build)
     stored = ModelLayers(layers.raw, layers.zone, layers.min_age_days)
-    for name in MART_NAMES:
-        stored.__dict__[name] = spark.table(name)
-    stored.__dict__["staged"] = layers.staged
-    stored.__dict__["enriched"] = layers.enriched
-    violations = {}
-    blocked = False
-    for name, (severity, df) in constraints(stored).items():
-        n = df.count()
-        violations[name] = n
-        if n and severity == expect.ERROR:
-            blocked = True
-    if not blocked:
-        marker = spark.createDataFrame([(staging_dir,)], "build string")
-        marker.write.mode("overwrite").json(f"{out_dir}/published")
-    return BuildResult(not blocked, relation_counts(spark, stored=False), violations, paths)
+    stored.__dict__.update({"staged": layers.staged, "enriched": layers.enriched,
+                            **{name: found[name] for name in MART_NAMES}})
+    checked = constraints(stored)
+    violations = {name: df.count() for name, (_, df) in checked.items()}
+    published = not any(n and checked[name][0] == expect.ERROR for name, n in violations.items())
+    if published:
+        publish(spark, found, build, root)
+    return BuildResult(published, relation_counts(found, stored=False), violations)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from casewise import config
 from casewise.operators import feed, merge
 from casewise.operators.merge import Run
 from casewise.schema import LEDGER_FIELDS, WAREHOUSE_FIELDS
+from casewise.session import path_exists
 from casewise.sources import landing
 from casewise.sources.tables import read_table
 
@@ -163,11 +164,57 @@ class SyncOutput:
     state: DataFrame
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
+def resumed(spark: SparkSession, inputs: SyncInputs, root: str) -> SyncInputs:
+    """The inputs as the last committed state under ``root`` leaves them.
+
+    The table is the committed one, its cursor the last run's, and committed runs are not
+    pending any more.
+    """
+    state = read_if_there(spark, f"{root}/state")
+    if state is None:
+        return inputs
+    last = state.orderBy(F.desc("committed_at"), F.desc("run_id")).first()
+    return replace(
+        inputs, target=spark.read.parquet(last["snapshot"]).select(*WAREHOUSE_FIELDS),
+        deliveries=inputs.deliveries.join(state.select("run_id").distinct(), "run_id", "left_anti"),
+        state=state.where(F.col("run_id") == last["run_id"]).limit(1).select(
+            F.lit(1).alias("id"), "watermark_updated_at", "watermark_unique_key", "covered_from"))
+
+
 def run_incremental_sync(spark: SparkSession, inputs: SyncInputs, root: str,
                          prune: bool = True, now: dt.datetime | None = None) -> SyncOutput:
-    """Apply the pending runs and write landing, table, state and ledger under ``root``."""
+    """Apply the pending runs and write landing, table, state and ledger under ``root``.
+
+    A rerun on the same ``root`` goes on from its last committed state. Runs of a load that
+    fails are closed as ``failed`` with the cursor committed before it.
+    """
+    inputs = resumed(spark, inputs, root)
     runs = merge.pending_runs(inputs.deliveries)
-    opened = merge.runs_frame(spark, runs).select(
+    if runs:
+        opened = open_runs(spark, runs)
+        opened.write.mode("append").parquet(f"{root}/ledger")
+        try:
+            apply_runs(spark, inputs, runs, root, prune, now)
+        except Exception:
+            cursor = inputs.state.orderBy(F.desc("id")).limit(1).select(
+                F.concat_ws("|", "watermark_updated_at", "watermark_unique_key")).scalar()
+            opened.withColumns({"status": F.lit("failed"), "watermark_after": cursor,
+                                "finished_at": F.current_timestamp().cast("timestamp_ntz")}) \
+                .write.mode("append").parquet(f"{root}/ledger")
+            raise
+    state = spark.read.parquet(f"{root}/state")
+    snapshot = state.orderBy(F.desc("committed_at")).first()["snapshot"]
+    return SyncOutput(root, snapshot, spark.read.parquet(snapshot).select(*WAREHOUSE_FIELDS),
+                      latest_ledger(spark.read.parquet(f"{root}/ledger")), state)
+
+
+def open_runs(spark: SparkSession, runs: list[Run]) -> DataFrame:
+    """Ledger rows of runs that have begun."""
+    return merge.runs_frame(spark, runs).select(
         "run_id", F.lit(config.LIVE_SOURCE).alias("source"), F.lit(None).cast("string").alias("mode"),
         F.col("clock").alias("started_at"), F.lit(None).cast("timestamp_ntz").alias("finished_at"),
         F.col("clock").alias("source_as_of"), F.col("window_start_text").alias("window_start"),
@@ -175,28 +222,25 @@ def run_incremental_sync(spark: SparkSession, inputs: SyncInputs, root: str,
         *[F.lit(None).cast("int").alias(c) for c in LEDGER_FIELDS[9:15]],
         F.lit("running").alias("status"),
     )
-    opened.write.mode("append").parquet(f"{root}/ledger")
 
+
+def apply_runs(spark: SparkSession, inputs: SyncInputs, runs: list[Run], root: str,
+               prune: bool, now: dt.datetime | None) -> None:
+    """Land and merge the runs; the state rows, written after the table, commit it."""
     landing_dir = f"{root}/landing"
     landing.land_pages(feed.landed_rows(inputs.rows, inputs.deliveries), landing_dir)
     landed = landing.read_landed(spark, landing_dir).join(
         merge.runs_frame(spark, runs).select("run_id"), "run_id", "left_semi")
-
     result = compute_sync(spark, inputs, landed=landed, prune=prune, checkpoint=True)
     snapshot = f"{root}/warehouse/snapshot-{uuid.uuid4().hex[:12]}"
-    result.table.write.mode("errorifexists").parquet(snapshot)
+    result.table.write.parquet(snapshot)
     finished = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stamp = F.lit(finished).cast("timestamp_ntz")
-    state = result.state_rows.select("*", F.lit(snapshot).alias("snapshot"), stamp.alias("committed_at"))
-    state.write.mode("append").parquet(f"{root}/state")
     closed = result.ledger_rows.select("*", stamp.alias("finished_at")).select(*LEDGER_FIELDS)
     closed.write.mode("append").parquet(f"{root}/ledger")
-    return SyncOutput(
-        root, snapshot,
-        spark.read.parquet(snapshot).select(*WAREHOUSE_FIELDS),
-        latest_ledger(spark.read.parquet(f"{root}/ledger")),
-        spark.read.parquet(f"{root}/state"),
-    )
+    # One row per run in one file, so that all runs commit together.
+    state = result.state_rows.select("*", F.lit(snapshot).alias("snapshot"), stamp.alias("committed_at"))
+    state.coalesce(1).write.mode("append").parquet(f"{root}/state")
 
 
 def latest_ledger(events: DataFrame) -> DataFrame:

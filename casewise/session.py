@@ -7,7 +7,7 @@ is still pinned to UTC so that anything displayed or written as text is UTC.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -76,9 +76,18 @@ def work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder or file is there, in whatever file system the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def stable_dir(spark: SparkSession, job: str, source: str = "") -> str:
+    """The folder that all runs of a job over one source folder share."""
+    mark = f"-{hashlib.sha256(source.encode()).hexdigest()[:12]}" if source else ""
+    return f"{work_dir(spark)}/{job}{mark}"
+
+
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the shared work folder."""
-    path = f"{work_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{work_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from casewise.operators import feed
 from casewise.schema import FEED_DELIVERY_ROW_SCHEMA, KEYED_FIELDS, WAREHOUSE_FIELDS
+from casewise.session import path_exists
 
 DATA_FIELDS = [f for f in KEYED_FIELDS if f != "unique_key"]
 COMMIT_SCHEMA = "batch_id long, table string, pairs string, committed_at timestamp_ntz"
@@ -87,8 +88,7 @@ class _Committer:
     def commits(self) -> list:
         """The commit rows so far. Only a log that does not exist yet is empty; any
         other trouble with reading it must stop the stream, or data would be lost."""
-        log = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits")
-        if not log.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(log):
+        if not path_exists(self.spark, f"{self.root}/commits"):
             return []
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits").orderBy("batch_id").collect()
 

@@ -6,8 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from casewise.plans.snapshot import snapshot_load
-from casewise.schema import FEED_FIELDS, LEDGER_SCHEMA, WAREHOUSE_SCHEMA
+from casewise.plans.snapshot import snapshot_load, write_snapshot_load
+from casewise.schema import FEED_FIELDS, LEDGER_SCHEMA
 from casewise.sources.snapshots import envelope_rows, read_envelope_files, write_envelope
 
 
@@ -42,25 +42,23 @@ def _envelopes(spark):
                                   (3, "fixture", "s", "2030-11-12T00:00:00Z", [])], schema)
 
 
-def test_snapshot_load_merges_without_pruning(spark):
-    target = spark.createDataFrame([], WAREHOUSE_SCHEMA)
-    ledger = spark.createDataFrame([], LEDGER_SCHEMA)
-    result = snapshot_load(spark, target, _envelopes(spark), ledger, page_size=2)
-    table = {r["unique_key"]: r for r in result.table.collect()}
-    assert table["1"]["status"] == "Closed" and table["1"]["_load_count"] == 2
+def test_pages_apply_in_cursor_order_without_pruning(spark, tmp_path):
+    load = snapshot_load(_envelopes(spark))
+    table = {r["unique_key"]: r for r in write_snapshot_load(spark, load, str(tmp_path)).collect()}
+    # Rows of one page count once, and its newest version wins.
+    assert (table["1"]["status"], table["1"]["_load_count"]) == ("Closed", 1)
     # The second envelope's older version still replaces the row, and nothing is pruned.
-    assert table["2"]["created_date"] == "2030-09-01T00:00:00.000" and table["2"]["_load_count"] == 2
+    assert (table["2"]["created_date"], table["2"]["_load_count"]) == ("2030-09-01T00:00:00.000", 2)
+    assert table["2"]["_first_loaded_at"] == dt.datetime(2030, 11, 10)
     assert table["2"]["_last_loaded_at"] == dt.datetime(2030, 11, 11, 0, 0, 0, 500000)
-    ledger_rows = {r["run_id"]: r for r in result.ledger_rows.collect()}
-    assert len(ledger_rows) == 3
-    first = min(ledger_rows.values(), key=lambda r: r["started_at"])
-    assert (first["rows_fetched"], first["rows_duplicate_in_run"], first["rows_inserted"], first["pages"]) == (3, 1, 2, 2)
-    assert first["window_start"] == "2030-10-20T00:00:00" and first["watermark_after"] is None
+    assert table["2"]["_last_run_id"] == "20301111T000000Z-fixture-2"
+    ledger = {r["run_id"][-1]: r for r in spark.read.parquet(f"{tmp_path}/ledger").collect()}
+    counts = lambda r: tuple(r[c] for c in ("pages", "rows_fetched", "rows_duplicate_in_run", "rows_inserted", "rows_updated"))
+    assert [counts(ledger[k]) for k in "123"] == [(1, 3, 1, 2, 0), (1, 1, 0, 0, 1), (0, 0, 0, 0, 0)]
+    assert ledger["1"]["window_start"] == "2030-10-20T00:00:00" and ledger["1"]["watermark_after"] is None
 
 
-def test_snapshot_load_refuses_live_tables(spark):
-    target = spark.createDataFrame([], WAREHOUSE_SCHEMA)
-    ledger = spark.createDataFrame(
-        [("r1", "api", "incremental") + (None,) * 12 + ("success",)], LEDGER_SCHEMA)
+def test_live_tables_are_refused(spark):
+    ledger = spark.createDataFrame([("r1", "api", "incremental") + (None,) * 12 + ("success",)], LEDGER_SCHEMA)
     with pytest.raises(ValueError):
-        snapshot_load(spark, target, _envelopes(spark), ledger)
+        snapshot_load(_envelopes(spark), ledger)

@@ -3,6 +3,7 @@
 import tempfile
 
 import pandas as pd
+import pytest
 
 import compare
 from casewise.operators import feed_sql as O
@@ -62,3 +63,21 @@ def test_replayed_batch_is_applied_once(spark, data_dir):
     committer(batch, 0)
     again = {r["unique_key"]: r["_load_count"] for r in committer.current().collect()}
     assert first == again
+
+
+def test_a_delivery_split_over_files_counts_once(spark, data_dir):
+    path = f"{data_dir}/sf0.001"
+    rows = pd.read_parquet(f"{path}/feed_rows.parquet").sample(frac=1, random_state=1)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for i in range(3):
+        rows.iloc[i::3].to_parquet(f"{landing}/part-{i}.parquet", index=False)
+    split = _run(spark, path, landing, tempfile.mkdtemp(prefix="stream-"), max_files=1)
+    assert compare.diff(split.select(*CHECKED), compare.duckdb_over(path), O.STREAM_SYNC_SQL) is None
+
+
+def test_an_unreadable_commit_log_stops_the_stream(spark, data_dir, tmp_path):
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / "part-0.parquet").write_bytes(b"no parquet, made for the test")
+    target = read_table(spark, f"{data_dir}/sf0.001", "warehouse_requests")
+    with pytest.raises(Exception):
+        streaming_sync._Committer(spark, target, target, str(tmp_path)).current().count()

@@ -2,10 +2,13 @@
 
 import tempfile
 
+import pytest
+
+from casewise.plans import sync
 from casewise.plans.sync import SyncInputs, compute_sync, run_incremental_sync
 from casewise.schema import WAREHOUSE_FIELDS
 from casewise.sources import landing
-from casewise.operators import feed
+from casewise.operators import feed, merge
 
 
 def rows_of(df):
@@ -36,3 +39,33 @@ def test_rerun_after_crash_gives_the_same_table(spark, data_dir):
     # Landing the same pages twice keeps one copy.
     assert landing.read_landed(spark, f"{root}/landing").count() == \
         landing.read_landed(spark, f"{clean.root}/landing").count()
+
+
+@pytest.mark.parametrize("step", ["land_pages", "final_table", "after the state"])
+def test_a_crashed_load_resumes(spark, data_dir, tmp_path, monkeypatch, step):
+    """A crash at any step, then a rerun: the same table, one state row a run, and the failure on record."""
+    inputs = SyncInputs.from_folder(spark, f"{data_dir}/sf0.001")
+    expected = rows_of(compute_sync(spark, inputs).table)
+    runs = inputs.deliveries.select("run_id").distinct().count()
+
+    def crash(*_, **__):
+        raise RuntimeError("crash made for the test")
+
+    with monkeypatch.context() as patch:
+        if step == "land_pages":
+            patch.setattr(landing, "land_pages", crash)
+        elif step == "final_table":
+            patch.setattr(merge, "final_table", crash)
+        if step == "after the state":
+            run_incremental_sync(spark, inputs, str(tmp_path))
+        else:
+            with pytest.raises(Exception):
+                run_incremental_sync(spark, inputs, str(tmp_path))
+    if step != "after the state":
+        failed = sync.latest_ledger(spark.read.parquet(f"{tmp_path}/ledger")).collect()
+        before = inputs.state.first()
+        mark = f"{before.watermark_updated_at}|{before.watermark_unique_key}"
+        assert {(r.status, r.watermark_after) for r in failed} == {("failed", mark)}
+    again = run_incremental_sync(spark, inputs, str(tmp_path))
+    assert rows_of(again.table) == expected and again.state.count() == runs
+    assert {r.status for r in again.ledger.collect()} <= {"success", "stale_source"}

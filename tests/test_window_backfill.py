@@ -1,34 +1,41 @@
-"""A state without a cursor triggers a backfill of the whole window."""
+"""The stored state decides between a whole and an incremental fetch."""
 
 import datetime as dt
-import tempfile
 
-from pyspark.sql import functions as F
+import pytest
 
-from casewise.functions.parse import safe_timestamp
-from casewise.plans.refresh import window_backfill
+from casewise.plans.backfill import window_backfill, write_backfill
+from casewise.schema import KEYED_FIELDS, STATE_SCHEMA
+from cases import request, warehouse
 
-TABLES = ["warehouse_requests", "feed_rows", "feed_deliveries", "extract_runs", "source_keys", "feed_snapshots"]
-NOW = dt.datetime(2030, 11, 15, 6, 30)
+NOW = dt.datetime(2031, 7, 1, 6)  # the window starts on 1 June
+LOADED = dt.datetime(2031, 6, 20)
 
 
-def test_backfill_without_cursor(spark, data_dir):
-    folder = tempfile.mkdtemp(prefix="backfill-")
-    for name in TABLES:
-        spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
-    spark.createDataFrame([(1, None, None, "2030-09-29")],
-                          "id int, watermark_updated_at string, watermark_unique_key string, covered_from string") \
-        .write.parquet(f"{folder}/extract_state.parquet")
-    root = tempfile.mkdtemp(prefix="backfill-out-")
-    row = window_backfill(spark, folder, NOW, root=root).first()
-    assert row["mode"] == "backfill" and row["covered_from"] == "2030-10-16T00:00:00"
-    feed = spark.read.parquet(f"{folder}/feed_rows.parquet")
-    window = feed.where(F.col("_sys_updated_at").isNotNull()
-                        & (safe_timestamp(F.col("created_date")) >= F.lit("2030-10-16").cast("timestamp_ntz")))
-    assert row["rows_scanned"] == window.count()
-    expected = window.agg(F.max(F.struct("_sys_updated_at", "unique_key"))).first()[0]
-    assert (row["watermark_updated_at"], row["watermark_unique_key"]) == tuple(expected)
-    table = spark.read.parquet(spark.read.parquet(f"{root}/state").first()["snapshot"])
-    assert table.count() == row["rows_kept"]
-    old = table.where(safe_timestamp(F.col("created_date")) < F.lit("2030-10-16").cast("timestamp_ntz"))
-    assert old.count() == 0
+@pytest.mark.parametrize("state, mode, changed", [
+    (None, "backfill", {"old", "new", "kept"}),
+    (("2031-06-10T00:00:00.000Z", "m", "2031-06-05T00:00:00"), "backfill", {"old", "new", "kept"}),
+    ((None, None, "2031-05-01T00:00:00"), "backfill", {"old", "new", "kept"}),
+    (("2031-06-10T00:00:00.000Z", "m", "2031-05-01T00:00:00"), "incremental", {"new", "old"}),
+])
+def test_backfill(spark, tmp_path, state, mode, changed):
+    loaded = {"_first_loaded_at": LOADED, "_last_loaded_at": LOADED, "_load_count": 3}
+    target = warehouse(spark, request("kept", "2031-06-03T00:00:00.000", **loaded), request("old", "2031-06-02T00:00:00.000", **loaded),
+                       request("pruned", "2031-05-31T23:59:59.000", **loaded), request("unreadable", "soon", **loaded))
+    source = warehouse(spark, request("kept", "2031-06-03T00:00:00.000", status=None, _sys_updated_at="2031-06-04T00:00:00.000Z"),
+                       request("old", "2031-06-02T00:00:00.000", _sys_updated_at="2031-06-10T00:00:00.000Z"),
+                       request("new", "2031-06-09T00:00:00.000", _sys_updated_at="2031-06-10T00:00:00.000Z"),
+                       request("before", "2031-05-01T00:00:00.000")).select(*KEYED_FIELDS)
+    states = spark.createDataFrame([(1, *state)] if state else [], STATE_SCHEMA)
+    result = window_backfill(target, source, states, NOW, "run-x")
+    found = {r.unique_key: r for r in write_backfill(spark, result, str(tmp_path)).collect()}
+    assert set(found) == {"kept", "old", "unreadable"} | ({"new"} & changed)
+    for key, row in found.items():
+        known = key != "new"
+        assert row._load_count == (3 if known else 0) + (key in changed)
+        assert row._first_loaded_at == (LOADED if known else NOW)
+        assert (row._last_loaded_at, row._last_run_id) == ((NOW, "run-x") if key in changed else (LOADED, "run-1"))
+    assert found["kept"].status == (None if "kept" in changed else "Open")
+    ledger, new = spark.read.parquet(f"{tmp_path}/ledger").first(), spark.read.parquet(f"{tmp_path}/state").first()
+    assert (ledger["mode"], ledger.rows_fetched, ledger.rows_pruned, ledger.rows_inserted) == (mode, len(changed), 1, 1)
+    assert (new.watermark_updated_at, new.covered_from) == ("2031-06-10T00:00:00.000Z", "2031-06-01T00:00:00")
