@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise import config
-from casewise.operators import enrich, feed, marts, merge, reconcile, reports, staging
-from casewise.plans import backfill, build, outputs, refresh, snapshot
+from casewise.operators import enrich, feed, history, marts, merge, reconcile, reports, staging
+from casewise.plans import backfill, build, outputs, refresh, repair, snapshot
 from casewise.plans.checks import QualityChecks
 from casewise.plans.layers import ModelLayers
 from casewise.plans.sync import SyncInputs, SyncResult, compute_sync, run_incremental_sync
@@ -141,7 +141,16 @@ def backlog_by_agency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cohort_summary(layers(spark, folder).resolution)
+    """The headline totals; written with the run list, header, agencies and commonest types."""
+    lay, out = layers(spark, folder), new_job_dir(spark, "summary")
+    summary = reports.cohort_summary(lay.resolution)
+    parts = {"totals": summary, "meta": reports.dataset_meta(lay.enriched),
+             "runs": reports.run_history(read_table(spark, folder, "extract_runs")),
+             "agencies": reports.resolution_by_agency(lay.resolution),
+             "types": reports.top_complaint_types(lay.daily_volume, config.SUMMARY_TOP_TYPES_K)}
+    for name, df in parts.items():
+        exports.write_json(df, f"{out}/{name}")
+    return summary
 
 
 def run_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,6 +181,7 @@ SCAN_CURSOR = ("2030-11-14T01:52:00.000Z", "10000000")
 # The clock of the retention, sample, profile and landing-housekeeping jobs.
 JOB_NOW = dt.datetime(2030, 11, 15, 6, 30, 0)
 BACKFILL_RUN_ID = "20301115T063000Z-api-000001"
+REPAIR_RUN_ID = "20301115T063000Z-repair-000001"
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,6 +327,23 @@ def post_sync_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.key_diff(result.table, read_table(spark, folder, "source_keys"), window_start)
 
 
+def drift_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Load missed requests, refresh outdated ones and delete those removed upstream."""
+    repaired = repair.drift_repair(_raw(spark, folder), read_table(spark, folder, "source_requests"),
+                                   _live_window(spark, folder), JOB_NOW, REPAIR_RUN_ID)
+    return repair.write_repair(spark, repaired, new_job_dir(spark, "repair"))
+
+
+# Histories.
+
+def status_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.status_history(_raw(spark, folder), _feed(spark, folder), _deliveries(spark, folder))
+
+
+def backlog_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.backlog_history(layers(spark, folder).enriched)
+
+
 # Quality checks.
 
 def checks(spark: SparkSession, folder: str) -> QualityChecks:
