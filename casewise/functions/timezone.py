@@ -20,7 +20,3 @@ def local_to_utc(c: Column, zone: str = config.LOCAL_ZONE) -> Column:
     later = utc + F.expr("INTERVAL 1 HOUR")
     same_wall_clock = F.convert_timezone(F.lit("UTC"), F.lit(zone), later) == c
     return F.when(same_wall_clock, later).otherwise(utc)
-
-
-def utc_to_local(c: Column, zone: str = config.LOCAL_ZONE) -> Column:
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), c)

@@ -49,7 +49,7 @@ def write_quality_report(spark: SparkSession, report: DataFrame, stamp: DataFram
 
 
 def exit_status(report: DataFrame) -> int:
-    """0 when no check failed, 1 when one did (a crash exits with 2 upstream)."""
+    """0 when no check failed, 1 when one did."""
     return quality.exit_code([r.asDict() for r in report.collect()])
 
 

@@ -1,7 +1,7 @@
 """The incremental sync job: landed feed pages -> warehouse table, with state
 and a run ledger.
 
-The reference behaviour of a page-by-page loader is kept (see
+The result is that of a page-by-page loader (see
 ``casewise.operators.merge``), but the work is one distributed job:
 
 1. gate deliveries on the manifest (stale attempts are rejected, a run stops

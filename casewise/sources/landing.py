@@ -37,27 +37,3 @@ def expired_runs(run_ids: DataFrame, now: dt.datetime, keep_days: int) -> DataFr
     cutoff = landing_cutoff(now, keep_days)
     prefix = F.upper(F.substring("run_id", 1, 15))
     return run_ids.where(F.col("run_id").isNotNull() & (prefix < F.lit(cutoff))).select("run_id").distinct()
-
-
-def landed_run_folders(spark: SparkSession, landing_dir: str) -> list[str]:
-    """Run folders present in a landing zone this library wrote."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(landing_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return [s.getPath().getName()[len("run_id="):] for s in fs.listStatus(path)
-            if s.isDirectory() and s.getPath().getName().startswith("run_id=")]
-
-
-def delete_landed_runs(spark: SparkSession, landing_dir: str, run_ids: list[str]) -> int:
-    """Delete the named runs' folders from a landing zone this library wrote."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    deleted = 0
-    for run_id in run_ids:
-        path = jvm.org.apache.hadoop.fs.Path(f"{landing_dir.rstrip('/')}/run_id={run_id}")
-        fs = path.getFileSystem(conf)
-        if fs.exists(path) and fs.delete(path, True):
-            deleted += 1
-    return deleted
