@@ -21,7 +21,6 @@ import re
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass, replace
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -201,8 +200,16 @@ def article(page: str | None, paths: set[str]) -> str:
     return "\n\n".join(b.text for b in blocks(page) if b.path in paths)
 
 
-def host_wrappers(pages: DataFrame) -> DataFrame:
-    """One ``wrapper`` per ``host`` from all its pages.
+def met(wrappers: list[str]) -> Wrapper:
+    """One wrapper for the pages of several, whatever their order."""
+    first, *others = map(Wrapper.load, sorted(wrappers))
+    for other in others:
+        first = aligned(first, other)
+    return first
+
+
+def host_paths(pages: DataFrame) -> DataFrame:
+    """The article's ``paths`` in the pages of each ``host``, from a wrapper of all its pages.
 
     Each task aligns its own pages; the wrappers of a host, not its pages, then meet in two steps.
     """
@@ -216,17 +223,17 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
             [pa.array(known.keys(), pa.string(), size=len(known)),
              pa.array([w.dump() for w in known.values()], pa.string())], ["host", "wrapper"])
 
-    def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        result = None
-        for text in sorted(rows["wrapper"]):
-            new = Wrapper.load(text)
-            result = aligned(result, new) if result else new
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [result.dump()]})
+    def meet(rows: pa.Table) -> pa.Table:
+        return pa.table({"host": rows["host"][:1], "wrapper": [met(rows["wrapper"].to_pylist()).dump()]})
+
+    def choose(rows: pa.Table) -> pa.Table:
+        paths = [article_paths(met(rows["wrapper"].to_pylist()))]
+        return pa.table({"host": rows["host"][:1], "paths": pa.array(paths, pa.list_(pa.string()))})
 
     found = pages.select("host", "html").mapInArrow(first, "host string, wrapper string")
-    some = F.pmod(F.xxhash64("wrapper"), F.lit(64))
-    found = found.groupBy("host", some).applyInPandas(lambda rows: meet(rows), "host string, wrapper string")
-    return found.groupBy("host").applyInPandas(lambda rows: meet(rows), "host string, wrapper string")
+    part = F.pmod(F.xxhash64("wrapper"), F.lit(64))
+    found = found.groupBy("host", part).applyInArrow(lambda rows: meet(rows), "host string, wrapper string")
+    return found.groupBy("host").applyInArrow(lambda rows: choose(rows), "host string, paths array<string>")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -236,15 +243,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     names no host share one wrapper.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
-    named = pages.select("page_id", "url", "html", host.alias("host"))
+    named = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
 
-    @F.pandas_udf("array<string>")
-    def paths(wrappers: pd.Series) -> pd.Series:
-        return wrappers.map(lambda w: article_paths(Wrapper.load(w)))
-
-    @F.pandas_udf("string")
-    def text(html_: pd.Series, own: pd.Series) -> pd.Series:
-        return pd.Series([article(page, set(p)) for page, p in zip(html_, own)], dtype=object)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [article(page.as_py(), set(paths.as_py())) for page, paths in zip(batch["html"], batch["paths"])]
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
+                                             ["page_id", "url", "text"])
 
-    rules = host_wrappers(named).select("host", paths("wrapper").alias("paths"))
-    return named.join(rules, "host", "left").select("page_id", "url", text("html", "paths").alias("text"))
+    return named.join(host_paths(named), "host").drop("host").mapInArrow(read, "page_id long, url string, text string")
