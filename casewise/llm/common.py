@@ -5,8 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise.session import work_dir
@@ -41,6 +45,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def by_size(batch: pa.RecordBatch, characters: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch with a ``text`` column into parts of about so many characters."""
+    sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(sizes // characters)) + 1):
+        if len(rows):
+            yield batch.slice(rows[0], len(rows))
+
+
 def utf8(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewise.llm.common import by_size
+
 BINS = 1 << 18
 SMOOTHING = 0.5
 BATCH_CHARS = 1_000_000
@@ -65,12 +67,12 @@ def learn(labelled: DataFrame) -> LanguageModel:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
-            texts, names = batch["text"].to_pylist(), batch["lang"].to_pylist()
-            for name in set(names):
-                total = counts.setdefault(name, np.zeros(BINS, np.int64))
-                own = [t for t, n in zip(texts, names) if n == name]
-                for i in range(0, len(own), 500):
-                    total += np.bincount(trigrams(own[i:i + 500])[0], minlength=BINS)
+            for part in by_size(batch, BATCH_CHARS):
+                texts, names = part["text"].to_pylist(), part["lang"].to_pylist()
+                for name in set(names):
+                    total = counts.setdefault(name, np.zeros(BINS, np.int64))
+                    own = [t for t, n in zip(texts, names) if n == name]
+                    total += np.bincount(trigrams(own)[0], minlength=BINS)
         for name, total in counts.items():
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
@@ -168,14 +170,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = shared.value.names
         for batch in batches:
-            texts, found = batch["text"].to_pylist(), []
-            sizes = np.cumsum([len(t or "") for t in texts], dtype=np.int64)
-            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes // BATCH_CHARS)) + 1):
-                for share in shares([texts[i] for i in part], shared.value):
-                    found.append([{"lang": names[i], "share": float(share[i])}
-                                  for i in np.argsort(-share, kind="stable") if share[i] > 0])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(found, kind)],
-                                             ["doc_id", "languages"])
+            for part in by_size(batch, BATCH_CHARS):
+                found = [[{"lang": names[i], "share": float(share[i])}
+                          for i in np.argsort(-share, kind="stable") if share[i] > 0]
+                         for share in shares(part["text"].to_pylist(), shared.value)]
+                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), pa.array(found, kind)],
+                                                 ["doc_id", "languages"])
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, languages array<struct<lang string, share double>>")

@@ -9,7 +9,9 @@ and each group has the whole range of lengths.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -18,12 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
+from tokenizers.pre_tokenizers import ByteLevel
 
-from casewise.llm.common import stored, utf8
+from casewise.llm.common import by_size, stored, utf8
 
 #: Characters tokenised at a time, and distinct words remembered by a worker.
-BATCH_CHARS = 2_000_000
-REMEMBERED = 800_000
+BATCH_CHARS = 500_000
+REMEMBERED = 900_000
+#: Words given to the tokenizer at a time; its own results take much memory.
+CALL_WORDS = 2_000
 
 
 class WordTokenizer:
@@ -35,6 +41,13 @@ class WordTokenizer:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        # Normalising and splitting leave a word of small Latin letters as it is, and take
+        # longer than its merges.
+        self.merges = Tokenizer.from_str(tokenizer.to_str())
+        self.merges.normalizer = Sequence([])
+        self.merges.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        probe = ["abc", "éß", "internationalisation"]
+        self.splits = self.plain(probe) != self.plain(probe, self.merges)
         self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
         self.lowers = self.plain(["Ab"]) == self.plain(["ab"])
         self.apart = self.plain(["ab", "."]) == [self.plain(["ab."])[0][:-4], self.plain(["ab."])[0][-4:]]
@@ -42,9 +55,17 @@ class WordTokenizer:
             raise ValueError("the tokenizer keeps white space or joins words")
         self.known: dict[bytes, bytes] = {}
 
-    def plain(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def plain(self, texts: list[str], by: Tokenizer | None = None) -> list[bytes]:
+        encode = (by or self.tokenizer).encode_batch_fast
+        return [np.array(e.ids, "<u4").tobytes() for i in range(0, len(texts), CALL_WORDS)
+                for e in encode(texts[i:i + CALL_WORDS], add_special_tokens=False)]
+
+    def learn(self, new: list[bytes]) -> None:
+        texts = [w.decode("utf-8", "surrogatepass") for w in new]
+        small = [not self.splits and t.isalpha() and t.islower() and max(t) < "\u0250" for t in texts]
+        for kind, by in ((True, self.merges), (False, self.tokenizer)):
+            self.known.update(zip(compress(new, (s == kind for s in small)),
+                                  self.plain([t for t, s in zip(texts, small) if s == kind], by)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
@@ -54,11 +75,11 @@ class WordTokenizer:
         for raw in map(utf8, texts):
             lower = raw.lower() if self.lowers else raw
             cut.append((raw if any(s in lower for s in self.special) else lower).split())
-        new = set().union(*cut) - self.known.keys()
+        new = {w for w in set().union(*cut) if w not in self.known}
         # A word with a full stop or comma at its end is the word and that mark.
         ended = {w for w in new if self.apart and w[-1:] in b".," and w[-2:-1].isalpha()}
-        bare = list((new - ended | {w[:-1] for w in ended} | {w[-1:] for w in ended}) - self.known.keys())
-        self.known.update(zip(bare, self.plain([w.decode("utf-8", "surrogatepass") for w in bare])))
+        bare = new - ended | {w[:-1] for w in ended} | {w[-1:] for w in ended}
+        self.learn([w for w in bare if w not in self.known])
         for w in ended:
             self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
         return [b"".join(map(self.known.__getitem__, w)) for w in cut]
@@ -78,17 +99,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         source = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each core has a worker already; more threads would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if tokenizer_path not in _workers:
             _workers[tokenizer_path] = WordTokenizer(Tokenizer.from_str(source.value))
         last = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            sizes = np.cumsum([len(t or "") for t in texts], dtype=np.int64)
-            for part in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(sizes // BATCH_CHARS)) + 1):
-                if not len(part):
-                    continue
+            for part in by_size(batch, BATCH_CHARS):
                 rows, starts, totals, pieces = [], [], [], []
-                for row, ids in zip(part, _workers[tokenizer_path].encode([texts[i] for i in part])):
+                for row, ids in enumerate(_workers[tokenizer_path].encode(part["text"].to_pylist())):
                     ids += last
                     for at in range(0, len(ids), 4 * capacity):
                         rows.append(row)
@@ -96,7 +115,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                         totals.append(len(ids) // 4)
                         pieces.append(ids[at:at + 4 * capacity])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].cast(pa.int64()).take(pa.array(rows)), pa.array(starts, pa.int64()),
+                    [part["doc_id"].cast(pa.int64()).take(pa.array(rows)), pa.array(starts, pa.int64()),
                      pa.array([len(p) // 4 for p in pieces], pa.int64()), pa.array(totals, pa.int64()),
                      pa.array(pieces, pa.binary())], ["doc_id", "start", "length", "doc_tokens", "ids"])
 

@@ -24,6 +24,8 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from casewise.llm.common import by_size
+
 SPACE = "▁"
 LONG = 256
 NONE = np.iinfo(np.int32).max
@@ -97,7 +99,7 @@ class Encoder:
             self.known.clear()
         cut = re.compile(f"{SPACE}+[^{SPACE}]*").findall
         segments = [cut(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if new := list(set().union(*segments) - self.known.keys()):
+        if new := [s for s in set().union(*segments) if s not in self.known]:
             self.known.update(zip(new, self.merge(new)))
         last = np.array([self.model.end_id] * end, np.int32).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, s)) + last, np.int32) for s in segments]
@@ -221,16 +223,13 @@ def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
             _workers[model_path] = Encoder(model.value), Decoder(model.value)
         encoder, decoder = _workers[model_path]
         for batch in batches:
-            sizes = np.array([len(t or "") for t in batch["text"].to_pylist()], np.int64)
-            for part in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_CHARS)) + 1):
-                if len(part):
-                    rows = batch.slice(part[0], len(part))
-                    ids = encoder.encode([t or "" for t in rows["text"].to_pylist()])
-                    offsets = np.cumsum([0, *map(len, ids)])
-                    yield pa.RecordBatch.from_arrays(
-                        [rows["doc_id"].cast(pa.int64()),
-                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids))),
-                         pa.array(map(decoder.decode, ids), pa.string(), size=len(ids))],
-                        ["doc_id", "ids", "decoded"])
+            for rows in by_size(batch, BATCH_CHARS):
+                ids = encoder.encode([t or "" for t in rows["text"].to_pylist()])
+                offsets = np.cumsum([0, *map(len, ids)])
+                yield pa.RecordBatch.from_arrays(
+                    [rows["doc_id"].cast(pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids))),
+                     pa.array(map(decoder.decode, ids), pa.string(), size=len(ids))],
+                    ["doc_id", "ids", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
