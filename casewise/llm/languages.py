@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casewise.llm.common import by_size
 
@@ -159,10 +160,12 @@ def shares(texts: list[str | None], model: LanguageModel) -> np.ndarray:
     return result
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per document: ``doc_id`` and ``languages``, an array of (lang, share), largest share first.
+def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Per row: the columns ``keep``, ``languages`` and ``has_letters``.
 
-    The array is empty for a text that is null or has no letter. Only ``text`` is looked at.
+    ``languages`` is an array of (lang, share), largest share first. It is empty for a text that
+    is null or has no letter, and for all texts if the model knows no language. Only ``text`` is
+    looked at.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
@@ -174,8 +177,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 found = [[{"lang": names[i], "share": float(share[i])}
                           for i in np.argsort(-share, kind="stable") if share[i] > 0]
                          for share in shares(part["text"].to_pylist(), shared.value)]
-                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), pa.array(found, kind)],
-                                                 ["doc_id", "languages"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, languages array<struct<lang string, share double>>")
+                lettered = [any(map(str.isalpha, t or "")) for t in part["text"].to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part[name] for name in keep), pa.array(found, kind), pa.array(lettered, pa.bool_())],
+                    [*keep, "languages", "has_letters"])
+
+    rows = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    added = StructType.fromDDL("languages array<struct<lang string, share double>>, has_letters boolean")
+    return rows.select(*dict.fromkeys([*keep, "text"])).mapInArrow(
+        run, StructType(rows.select(*keep).schema.fields + added.fields))

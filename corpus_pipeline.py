@@ -23,10 +23,11 @@ def with_text(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language: null texts and those without a letter."""
-    found = languages.identify(docs, languages.learn(docs))
-    wordless = found.where(F.size("languages") == 0).select("doc_id")
-    return docs.join(wordless, docs.doc_id.eqNullSafe(wordless.doc_id), "left_anti").select(*COLUMNS)
+    """Drop documents without any language: null texts and those without a letter.
+
+    Each row is judged by its own text, so missing or repeated ids and missing labels cost no document.
+    """
+    return languages.identify(docs, languages.learn(docs), tuple(COLUMNS)).where("has_letters").select(*COLUMNS)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

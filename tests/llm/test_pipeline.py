@@ -20,3 +20,12 @@ def test_each_stage_takes_effect(spark, documents, tokenizers):
     assert kept["personal_data"][53] == "write to [EMAIL] about the garden and the house"
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     assert {r.doc_id for r in packed} == set(kept["personal_data"])
+
+
+def test_language_stage_judges_each_row_by_its_own_text(spark, documents):
+    rows = [(None, "a text without an id", None, "s"), (None, None, None, "s"), (7, "the first of two", None, "s"),
+            (7, "12 34", None, "s"), (8, "...", None, "s")]
+    for lang in (None, "en"):
+        docs = documents(*[(i, text, lang, site) for i, text, _, site in rows])
+        kept = corpus_pipeline.known_language(spark, docs, "").collect()
+        assert sorted(r.text for r in kept) == ["a text without an id", "the first of two"]
