@@ -5,8 +5,9 @@ transducers that rewrite the text and keep, for every character, the source char
 it stands for: look-alike letters, compatibility forms and invisible characters become
 plain ones; then "(at)", "[dot]" or "name at host dot tld" become marks, and runs of
 spelled digits become numbers. The same patterns run over the rewritten text, and their
-spans are mapped back. A disguised span must hold rewritten text and touch no plain span
-of its kind, so that texts without disguises keep exactly their plain spans.
+spans are mapped back. A disguised span must hold rewritten text and reach beyond the plain
+spans of its kind: a disguise often leaves a plain remainder, which stays a span of its own
+within the whole one. Texts without disguises keep exactly their plain spans.
 """
 
 from __future__ import annotations
@@ -153,7 +154,8 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     found = []
     for kind, a, b in plain_spans(tape.text):
         start, end = int(tape.starts[a]), int(tape.ends[b - 1])
-        if tape.changed[a:b].any() and not any(k == kind and s < end and start < e for k, s, e in plain):
+        rewritten = tape.changed[a:b].any() or end - start > b - a  # longer where characters were left out
+        if rewritten and not any(k == kind and s <= start and end <= e for k, s, e in plain):
             found.append((kind, start, end))
     return found
 

@@ -45,6 +45,20 @@ def test_disguises_are_mapped_back(text, kind, value):
     assert private.redacted(text) == text.replace(value or text, f"[{kind.upper()}]")
 
 
+@pytest.mark.parametrize("value, remainder", [
+    ("\u0430lice@example.com", "lice@example.com"),
+    ("al\u200bice@example.com", "ice@example.com"),
+    ("bob@mail.example [dot] com", "bob@mail.example"),
+    ("alice@exam\u200bple.com", None),
+])
+def test_disguises_with_a_plain_remainder_are_found_whole(value, remainder):
+    text = f"write to {value}, please"
+    plain = private.plain_spans(text)
+    assert [text[a:b] for _, a, b in plain] == [remainder] * bool(remainder)
+    assert [text[a:b] for _, a, b in private.disguised_spans(text, plain)] == [value]
+    assert private.redacted(text) == "write to [EMAIL], please"
+
+
 @pytest.mark.parametrize("text", [
     "look at this dot. at the one two", "meet at nine", "un, un, un, un, un, un, un, un, un", "café – “naïve”", "Привет мир"])
 def test_clean_texts_stay(text):
