@@ -26,12 +26,12 @@ def text_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn(TEXT[0], F.xxhash64("doc_id", "text")).withColumn(TEXT[1], F.hash("text", "doc_id"))
 
 
-def text_lines(docs: DataFrame, site: str, min_words: int) -> DataFrame:
-    """Every line of at least ``min_words`` words: its hashes, site, document and position."""
+def text_lines(docs: DataFrame, site: str) -> DataFrame:
+    """Every line that is not blank: its hashes, site, document and position."""
     return (text_key(docs.select("doc_id", "text", F.col(site).cast("string").alias("site")))
             .select("doc_id", "site", *TEXT, F.posexplode(F.split("text", "\n")).alias("at", "line"))
             .withColumn("line", F.trim("line"))
-            .where(F.size(F.split("line", r"\s+", min_words)) >= min_words)
+            .where(F.col("line").rlike(r"(?U)\S"))
             .select("doc_id", "site", *TEXT, "at", F.xxhash64("line").alias(LINE[0]), F.hash("line").alias(LINE[1])))
 
 
@@ -48,16 +48,15 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
             .where(F.coalesce("exact", "sites") >= min_sites).select(*LINE, "first"))
 
 
-def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10,
-                         min_words: int = 3) -> DataFrame:
+def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """``docs`` with the lines in ``text`` removed that at least ``min_sites`` sites share.
 
-    Adds ``lines_removed``. Lines are compared without white space around them. Those of fewer
-    than ``min_words`` words stay: they coincide by chance. Rows without a site do not add to a
-    spread but lose shared lines too. Null texts stay null; a text may become empty. Rows that
-    repeat both id and text are treated alike.
+    Adds ``lines_removed``. Lines are compared without spaces around them. Their length does not
+    matter, only blank ones always stay. Rows without a site do not add to a spread but lose
+    shared lines too. Null texts stay null; a text may become empty. Rows that repeat both id and
+    text are treated alike.
     """
-    lines = text_lines(docs, site, min_words)
+    lines = text_lines(docs, site)
     shared = stored(shared_lines(lines, min_sites), "shared-lines")
     removed = (lines.join(shared, LINE)
                .where(~F.struct("doc_id", *TEXT, "at").eqNullSafe(F.col("first")))
