@@ -42,6 +42,8 @@ ASIDE_NAMES = re.compile(
     r"side-?bar|aside|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscri\w*|sign-?up|login|"
     r"comments?|comment-?list|disqus|repl(?:y|ies)|respond|share|sharing|social|related|recommend\w*|pagination|pager|"
     r"toolbar|widget|search|form|contentinfo|complementary)(?:$|[^a-z])", re.IGNORECASE)
+#: Elements around the article. Their names describe the whole page, as in "has-sidebar" or "comments-open".
+AROUND = set("html body main article".split())
 ARTICLE_NAMES = re.compile(r"(?:^|[^a-z])(?:article|main|post|entry|story|content)(?:$|[^a-z])", re.IGNORECASE)
 #: Fixed text counts as part of the template once this many pages agree on it.
 AGREEING = 3
@@ -92,6 +94,8 @@ def blocks(page: str | None) -> list[Block]:
                 while stack.pop()[0] != name:
                     pass
             continue
+        if name in ("svg", "math") and m[3].endswith("/"):
+            continue
         if name in UNSEEN:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else at if name == "head" else len(page)
@@ -188,7 +192,11 @@ def article_paths(wrapper: Wrapper) -> list[str]:
         parts = [p.split(".") for p in path.split("/")]
         return any(p[0] in elements or any(map(names.search, p[1:])) for p in parts)
 
-    own = [f for f in wrapper.fields if not named(f.path, ASIDE_ELEMENTS, ASIDE_NAMES)]
+    def aside(path: str) -> bool:
+        inner = [p for p in path.split("/") if p.split(".")[0] not in AROUND]
+        return named("/".join(inner), ASIDE_ELEMENTS, ASIDE_NAMES)
+
+    own = [f for f in wrapper.fields if not aside(f.path)]
     for elements, names in (({"article"}, re.compile(r"^article$")), ({"main"}, ARTICLE_NAMES)):
         if inside := [f.path for f in own if named(f.path, elements, names)]:
             return inside

@@ -38,3 +38,15 @@ def test_expression_has_slots_repeats_and_options():
     one, two = (wrappers.page_wrapper(wrappers.blocks(p)) for p in pages)
     assert wrappers.aligned(one, two).expression() == "h1(#) div(only here)? p(#)+ (same)"
     assert wrappers.Wrapper.load(one.dump()) == one
+
+
+def texts(spark, *pages):
+    rows = [(i, f"http://one.example/{i}", p) for i, p in enumerate(pages)]
+    found = wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_names_of_the_whole_page_and_empty_drawings(spark):
+    page = ("<body class='has-sidebar'><main id=search><svg class=logo /><article class='post comments-open'><p>Text {}"
+            "<math/><p>More<div class=comments>Nice</div></article></main>")
+    assert texts(spark, page.format(1), page.format(2)) == ["Text 1\n\nMore", "Text 2\n\nMore"]
