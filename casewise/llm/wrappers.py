@@ -8,9 +8,10 @@ known so far. Blocks that recur in a page become one repeated field (with the bl
 between them, a repeated group), blocks missing in some pages become optional, and texts
 that differ become slots.
 
-A wrapper tells which fields hold the article: those within article elements, without
-parts that name themselves navigation, advertising, comments and the like. For hosts
-without article elements they are the slots that are not mostly links.
+The article of a page is what lies within its article element, else within its main part,
+without parts that name themselves navigation, advertising, comments and the like. On pages
+with neither, the wrapper tells the article from the template: fields that are mostly links
+or hold the same text on several pages are left out.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass, replace
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -186,26 +188,42 @@ def aligned(left: Wrapper, right: Wrapper) -> Wrapper:
     return Wrapper(left.pages + right.pages, result + [f for f in right.fields[at:] if f.path not in known])
 
 
-def article_paths(wrapper: Wrapper) -> list[str]:
-    """The paths of the fields that hold the article."""
-    def named(path: str, elements: set[str], names: re.Pattern) -> bool:
-        parts = [p.split(".") for p in path.split("/")]
-        return any(p[0] in elements or any(map(names.search, p[1:])) for p in parts)
+def template_paths(wrapper: Wrapper) -> list[str]:
+    """The paths of fields that are mostly links or hold the same text on several pages."""
+    return [f.path for f in wrapper.fields if 2 * f.linked > f.chars or f.text is not None and f.pages >= AGREEING]
 
-    def aside(path: str) -> bool:
-        inner = [p for p in path.split("/") if p.split(".")[0] not in AROUND]
-        return named("/".join(inner), ASIDE_ELEMENTS, ASIDE_NAMES)
 
-    own = [f for f in wrapper.fields if not aside(f.path)]
-    for elements, names in (({"article"}, re.compile(r"^article$")), ({"main"}, ARTICLE_NAMES)):
-        if inside := [f.path for f in own if named(f.path, elements, names)]:
-            return inside
-    slots = [f.path for f in own if 2 * f.linked <= f.chars and (f.text is None or wrapper.pages < AGREEING)]
-    return slots or [f.path for f in own]
+@lru_cache(maxsize=100_000)
+def part_of_page(path: str) -> str:
+    """Where a path lies: "article", "main", "plain" or "aside".
+
+    It is "enclosed" if an element around the article or main part has an aside's name, but none within.
+    """
+    parts = [p.split(".") for p in path.split("/")]
+
+    def aside(inner: list[list[str]]) -> bool:
+        return any(p[0] in ASIDE_ELEMENTS or any(map(ASIDE_NAMES.search, p[1:])) for p in inner if p[0] not in AROUND)
+
+    holders = {"article": [i for i, p in enumerate(parts) if p[0] == "article" or "article" in p[1:]],
+               "main": [i for i, p in enumerate(parts) if p[0] == "main" or any(map(ARTICLE_NAMES.search, p[1:]))]}
+    holder = next((name for name, at in holders.items() if at), "plain")
+    if not aside(parts):
+        return holder
+    if holder == "plain" or aside(parts[holders[holder][0] + 1:]):
+        return "aside"
+    around = {p[0] for p in parts[:holders[holder][0]]}
+    return "aside" if around & {"nav", "aside", "footer"} else "enclosed"
 
 
-def article(page: str | None, paths: set[str]) -> str:
-    return "\n\n".join(b.text for b in blocks(page) if b.path in paths)
+def article(page: str | None, template: set[str]) -> str:
+    """The text of the page's article element, else of its main part, else what is not template."""
+    parts: dict[str, list[Block]] = {}
+    for b in blocks(page):
+        parts.setdefault(part_of_page(b.path), []).append(b)
+    plain = parts.get("plain", [])
+    rest = [b for b in plain if b.path not in template] or plain
+    longer = max(rest, parts.get("enclosed", []), key=lambda found: sum(len(b.text) for b in found))
+    return "\n\n".join(b.text for b in parts.get("article") or parts.get("main") or longer)
 
 
 def met(wrappers: list[str]) -> Wrapper:
@@ -216,8 +234,8 @@ def met(wrappers: list[str]) -> Wrapper:
     return first
 
 
-def host_paths(pages: DataFrame) -> DataFrame:
-    """The article's ``paths`` in the pages of each ``host``, from a wrapper of all its pages.
+def host_templates(pages: DataFrame) -> DataFrame:
+    """The ``template`` paths of each ``host``, from a wrapper of all its pages.
 
     Each task aligns its own pages; the wrappers of a host, not its pages, then meet in two steps.
     """
@@ -235,13 +253,13 @@ def host_paths(pages: DataFrame) -> DataFrame:
         return pa.table({"host": rows["host"][:1], "wrapper": [met(rows["wrapper"].to_pylist()).dump()]})
 
     def choose(rows: pa.Table) -> pa.Table:
-        paths = [article_paths(met(rows["wrapper"].to_pylist()))]
-        return pa.table({"host": rows["host"][:1], "paths": pa.array(paths, pa.list_(pa.string()))})
+        paths = [template_paths(met(rows["wrapper"].to_pylist()))]
+        return pa.table({"host": rows["host"][:1], "template": pa.array(paths, pa.list_(pa.string()))})
 
     found = pages.select("host", "html").mapInArrow(first, "host string, wrapper string")
     part = F.pmod(F.xxhash64("wrapper"), F.lit(64))
     found = found.groupBy("host", part).applyInArrow(lambda rows: meet(rows), "host string, wrapper string")
-    return found.groupBy("host").applyInArrow(lambda rows: choose(rows), "host string, paths array<string>")
+    return found.groupBy("host").applyInArrow(lambda rows: choose(rows), "host string, template array<string>")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -255,8 +273,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [article(page.as_py(), set(paths.as_py())) for page, paths in zip(batch["html"], batch["paths"])]
+            texts = [article(page.as_py(), set(paths.as_py())) for page, paths in zip(batch["html"], batch["template"])]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
-    return named.join(host_paths(named), "host").drop("host").mapInArrow(read, "page_id long, url string, text string")
+    return named.join(host_templates(named), "host").drop("host").mapInArrow(read, "page_id long, url string, text string")

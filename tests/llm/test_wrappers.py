@@ -50,3 +50,15 @@ def test_names_of_the_whole_page_and_empty_drawings(spark):
     page = ("<body class='has-sidebar'><main id=search><svg class=logo /><article class='post comments-open'><p>Text {}"
             "<math/><p>More<div class=comments>Nice</div></article></main>")
     assert texts(spark, page.format(1), page.format(2)) == ["Text 1\n\nMore", "Text 2\n\nMore"]
+
+
+def test_pages_unlike_the_others_of_their_host(spark):
+    pages = [f"<article><p>Text {i}</article>" for i in range(4)]
+    pages += ["<div><p>No article element</div>", "<div class=content><p>Main part</div>",
+              "<div class=has-sidebar><article><p>Enclosed</article></div><i>©</i>"]
+    assert texts(spark, *pages) == [*(f"Text {i}" for i in range(4)), "No article element", "Main part", "Enclosed"]
+
+
+def test_a_block_of_one_page_is_no_template(spark):
+    pages = [f"<div>Same</div><p>Text {i}</p>" + "<blockquote>Only here</blockquote>" * (i == 2) for i in range(4)]
+    assert texts(spark, *pages) == ["Text 0", "Text 1", "Text 2\n\nOnly here", "Text 3"]
