@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.llm import boilerplate, languages, neighbours, packing, pieces, private, simhash, spots, suffix_tree, wrappers
-from casewise.llm.common import read_table
+from casewise.llm import (
+    boilerplate, curve, languages, neighbours, packing, pieces, private, ranking, simhash, spots, suffix_tree, wrappers)
+from casewise.llm.common import read_table, stored
 
 SEQUENCE_TOKENS = 2048
 DOCUMENT_END_ID = 1
@@ -110,3 +111,19 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, max_distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=10)
+
+
+def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of equally many rows, along a curve through language, source and length."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = curve.shards(stored(docs, "document-sizes"), ["lang", "source", "size"], count=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
