@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise import config
-from casewise.operators import enrich, feed, history, marts, merge, reconcile, reports, staging
+from casewise.operators import enrich, feed, history, incidents, marts, merge, reconcile, reports, staging
 from casewise.plans import backfill, build, outputs, refresh, repair, snapshot
 from casewise.plans.checks import QualityChecks
 from casewise.plans.layers import ModelLayers
@@ -340,6 +340,10 @@ def status_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.status_history(_raw(spark, folder), _feed(spark, folder), _deliveries(spark, folder))
 
 
+def incident_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return incidents.incident_groups(layers(spark, folder).staged)
+
+
 def backlog_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.backlog_history(layers(spark, folder).enriched)
 

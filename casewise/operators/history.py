@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from casewise.functions.parse import system_timestamp
 from casewise.functions.text import trim_spaces
 from casewise.operators.staging import label_or_unspecified
+from casewise.operators.timeline import with_adjacent, with_latest
 
 
 def status_history(target: DataFrame, rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per request and time during which it had one status.
 
     Versions come from the table and from all deliveries not marked as out of date. Those
-    of one time are reduced to one row before anything is sorted, so a request with very
-    many repeated versions costs no more than its distinct times.
+    of one time are reduced to one row before anything is sorted, and no task sorts more than
+    a day of one request.
     """
     fresh = deliveries.where(F.coalesce(F.lower(trim_spaces(F.col("stale_flag"))) != "true", F.lit(True)))
     fields = ["unique_key", "_sys_updated_at", "status"]
@@ -24,15 +25,14 @@ def status_history(target: DataFrame, rows: DataFrame, deliveries: DataFrame) ->
     at_time = (versions.select("unique_key", system_timestamp(F.col("_sys_updated_at")).alias("at"),
                                label_or_unspecified(F.col("status")).alias("status"))
                .where("at IS NOT NULL").groupBy("unique_key", "at").agg(F.max("status").alias("status")))
-    in_time = Window.partitionBy("unique_key").orderBy("at")
-    changed = F.coalesce(F.col("status") != F.lag("status").over(in_time), F.lit(True)).cast("int")
-    intervals = (at_time.withColumn("changed", changed)
-                 .withColumn("interval", F.sum("changed").over(in_time))
-                 .groupBy("unique_key", "interval")
-                 .agg(F.min("at").alias("valid_from"), F.first("status").alias("status"), F.count("*").alias("n_versions")))
-    following = Window.partitionBy("unique_key").orderBy("interval")
-    return intervals.select("unique_key", "valid_from", F.lead("valid_from").over(following).alias("valid_to"),
-                            "status", "n_versions")
+    key = ["unique_key"]
+    at_time = with_adjacent(at_time, key, F.col("status"), "before")
+    changed = F.coalesce(F.col("status") != F.col("before"), F.lit(True))
+    intervals = (with_latest(at_time, key, F.when(changed, F.col("at")), "valid_from")
+                 .groupBy("unique_key", F.col("valid_from").alias("at"))
+                 .agg(F.any_value("status").alias("status"), F.count("*").alias("n_versions")))
+    return with_adjacent(intervals, key, F.col("at"), "valid_to", later=True).select(
+        "unique_key", F.col("at").alias("valid_from"), "valid_to", "status", "n_versions")
 
 
 def backlog_history(enriched: DataFrame) -> DataFrame:
