@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from casewise import config
 
 
+def utc_now() -> Column:
+    """The query's start as a naive UTC time, whatever the session's time zone."""
+    return F.convert_timezone(None, F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz"))
+
+
 def local_to_utc(c: Column, zone: str = config.LOCAL_ZONE) -> Column:
     """Read a naive local time in ``zone`` and return the naive UTC instant.
 

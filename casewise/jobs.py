@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise import config
+from casewise.functions.timezone import utc_now
 from casewise.operators import enrich, feed, history, incidents, marts, merge, reconcile, reports, staging
 from casewise.plans import backfill, build, outputs, refresh, repair, snapshot
 from casewise.plans.checks import QualityChecks
 from casewise.plans.layers import ModelLayers
-from casewise.plans.sync import SyncInputs, SyncResult, compute_sync, run_incremental_sync
+from casewise.plans.sync import SyncInputs, SyncOutput, SyncResult, compute_sync, run_incremental_sync
+from casewise.schema import LEDGER_FIELDS
 from casewise.session import new_job_dir, stable_dir
 from casewise.sources import exports, landing, snapshots
 from casewise.sources import ledger as ledger_source
@@ -228,9 +230,19 @@ def landing_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_prune(spark: SparkSession, folder: str, now: dt.datetime = JOB_NOW,
                   keep_days: int = config.LANDING_KEEP_DAYS) -> DataFrame:
+    """Delete the pages of runs older than ``keep_days`` that the sync job landed; return these runs."""
     runs = read_table(spark, folder, "extract_runs").select("run_id").unionByName(
         _deliveries(spark, folder).select("run_id"))
-    return landing.expired_runs(runs, now, keep_days)
+    expired = landing.expired_runs(runs, now, keep_days)
+    landing.delete_runs(expired, f"{stable_dir(spark, 'sync', folder)}/landing")
+    return expired
+
+
+def landed_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the feed as one file per delivery, for a stream to replay; return what each file holds."""
+    files_dir = f"{stable_dir(spark, 'deliveries', folder)}/files"
+    landing.land_deliveries(_feed(spark, folder), files_dir)
+    return landing.delivery_files(spark, files_dir, _deliveries(spark, folder))
 
 
 def _sync(spark: SparkSession, folder: str, prune: bool = True) -> SyncResult:
@@ -248,25 +260,38 @@ def merge_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _sync(spark, folder).page_counts
 
 
+def _synced(spark: SparkSession, folder: str) -> SyncOutput:
+    """Apply the runs still pending, writing landing, table, state and ledger."""
+    return run_incremental_sync(spark, SyncInputs.from_folder(spark, folder), stable_dir(spark, "sync", folder))
+
+
+def _of_manifest(spark: SparkSession, folder: str, runs: DataFrame) -> DataFrame:
+    return runs.join(_deliveries(spark, folder).select("run_id").distinct(), "run_id", "left_semi")
+
+
 def cursor_advance(spark: SparkSession, folder: str) -> DataFrame:
-    return _sync(spark, folder).state_rows
+    """The resume state that the sync job committed after each run of the manifest."""
+    return _of_manifest(spark, folder, _synced(spark, folder).state).select(
+        "run_id", "watermark_updated_at", "watermark_unique_key", "covered_from")
 
 
 def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return _sync(spark, folder).ledger_rows
+    """The sync job's ledger rows for the runs of the manifest."""
+    return _of_manifest(spark, folder, _synced(spark, folder).ledger).select(
+        *[name for name in LEDGER_FIELDS if name != "finished_at"])
 
 
 def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the runs still pending, writing landing, table, state and ledger."""
-    out = run_incremental_sync(spark, SyncInputs.from_folder(spark, folder), stable_dir(spark, "sync", folder))
-    return out.table
+    return _synced(spark, folder).table
 
 
 def retention_prune(spark: SparkSession, folder: str, now: dt.datetime = JOB_NOW,
                     days: int = config.RETENTION_DAYS) -> DataFrame:
-    """Delete rows created before the window; write the kept table."""
+    """Delete rows created before the window; write the kept table and, beside it, the deleted count."""
     kept, deleted = merge.retention_prune(_raw(spark, folder), merge.window_start_for(now, days))
-    kept.write.parquet(f"{new_job_dir(spark, 'retention')}/warehouse")
+    out = new_job_dir(spark, "retention")
+    kept.write.parquet(f"{out}/warehouse")
+    exports.write_json(deleted.agg(F.count("*").alias("rows_pruned")), f"{out}/summary")
     return deleted.select("unique_key", "created_date")
 
 
@@ -316,15 +341,17 @@ def daily_count_diff(spark: SparkSession, folder: str) -> DataFrame:
 def reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
     summary = reconcile.reconciliation_summary(
         _raw(spark, folder), read_table(spark, folder, "source_keys"), read_table(spark, folder, "extract_runs"))
-    stamped = summary.select("*", F.current_timestamp().cast("timestamp_ntz").alias("checked_at_utc"))
+    stamped = summary.select("*", utc_now().alias("checked_at_utc"))
     exports.write_json(stamped, f"{new_job_dir(spark, 'reconciliation')}/summary")
     return summary
 
 
 def post_sync_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    result = _sync(spark, folder)
-    window_start = F.lit(result.runs[-1].window_start_text)
-    return reconcile.key_diff(result.table, read_table(spark, folder, "source_keys"), window_start)
+    """Compare the synced table with the source's keys, in the window of the latest run."""
+    out = _synced(spark, folder)
+    last = out.ledger.agg(F.max_by("window_start", "run_id")).first()[0]
+    return reconcile.key_diff(out.table, read_table(spark, folder, "source_keys"),
+                              F.lit(last) if last else _live_window(spark, folder))
 
 
 def drift_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,7 +480,7 @@ def json_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.nightly_refresh(spark, folder, new_job_dir(spark, "nightly"))
+    return refresh.nightly_refresh(spark, folder, stable_dir(spark, "nightly", folder))
 
 
 def window_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewise.functions.timezone import utc_now
 from casewise.operators import quality, reports
 from casewise.plans.checks import QualityChecks
 from casewise.sources.exports import write_json
@@ -40,10 +41,10 @@ def write_quality_report(spark: SparkSession, report: DataFrame, stamp: DataFram
            "checks": [{"name": r["name"], "status": r["status"], "detail": r["detail"],
                        "metrics": json.loads(r["metrics"])} for r in rows]}
     _write_text(spark, f"{out_dir}/quality_report.json", json.dumps(doc, indent=2, sort_keys=True))
-    lines = [f"# Quality report: {overall}", "",
-             f"Run `{meta.get('run_id')}` ({meta.get('source')}, {meta.get('mode')}, {meta.get('status')}), "
-             f"source as of {meta.get('source_as_of')}.", "", "| Check | Status | Detail |", "|---|---|---|"]
-    lines += [f"| {r['name']} | {r['status']} | {r['detail'] or ''} |" for r in rows]
+    lines = [f"# Data quality: {overall}", "", *(f"- {name}: {value}" for name, value in meta.items())]
+    for check in doc["checks"]:
+        lines += ["", f"## {check['name']}: {check['status']}", "", check["detail"] or "No detail.", ""]
+        lines += [f"- {metric} = {json.dumps(value)}" for metric, value in check["metrics"].items()]
     _write_text(spark, f"{out_dir}/quality_report.md", "\n".join(lines) + "\n")
     return spark.createDataFrame(collected, report.schema)
 
@@ -55,9 +56,8 @@ def exit_status(report: DataFrame) -> int:
 
 def dashboard_datasets(checks: QualityChecks, report: DataFrame | None = None) -> dict[str, DataFrame]:
     lay = checks.layers
-    generated = F.current_timestamp().cast("timestamp_ntz")
     return {
-        "meta": reports.dataset_meta(lay.enriched).select("*", generated.alias("generated_at_utc")),
+        "meta": reports.dataset_meta(lay.enriched).select("*", utc_now().alias("generated_at_utc")),
         "daily_by_borough": reports.daily_by_borough(lay.daily_volume),
         "top_complaint_types": reports.top_complaint_types(lay.daily_volume),
         "resolution_by_agency": reports.resolution_by_agency(lay.resolution),

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewise import config
+from casewise.functions.timezone import utc_now
 from casewise.operators import feed, merge
 from casewise.operators.merge import Run
 from casewise.schema import LEDGER_FIELDS, WAREHOUSE_FIELDS
@@ -155,10 +156,14 @@ def compute_sync(spark: SparkSession, inputs: SyncInputs, landed: DataFrame | No
     return SyncResult(runs, landed, pages, plan, table, counts, state_rows, ledger_rows)
 
 
+COMMITTED_STATE_SCHEMA = ("run_id string, watermark_updated_at string, watermark_unique_key string, covered_from string, "
+                          "snapshot string, committed_at timestamp_ntz")
+
+
 @dataclass
 class SyncOutput:
     root: str
-    snapshot: str
+    snapshot: str | None
     table: DataFrame
     ledger: DataFrame
     state: DataFrame
@@ -190,26 +195,41 @@ def run_incremental_sync(spark: SparkSession, inputs: SyncInputs, root: str,
     """Apply the pending runs and write landing, table, state and ledger under ``root``.
 
     A rerun on the same ``root`` goes on from its last committed state. Runs of a load that
-    fails are closed as ``failed`` with the cursor committed before it.
+    fails are closed as ``failed`` with the cursor committed before it. One load at a time works
+    on a ``root``, so runs still open at the start belong to a load that was killed; they are
+    closed in the same way. Without pending runs the table stays as it is.
     """
     inputs = resumed(spark, inputs, root)
+    close_open_runs(spark, inputs.state, root)
     runs = merge.pending_runs(inputs.deliveries)
     if runs:
-        opened = open_runs(spark, runs)
-        opened.write.mode("append").parquet(f"{root}/ledger")
+        open_runs(spark, runs).write.mode("append").parquet(f"{root}/ledger")
         try:
             apply_runs(spark, inputs, runs, root, prune, now)
         except Exception:
-            cursor = inputs.state.orderBy(F.desc("id")).limit(1).select(
-                F.concat_ws("|", "watermark_updated_at", "watermark_unique_key")).scalar()
-            opened.withColumns({"status": F.lit("failed"), "watermark_after": cursor,
-                                "finished_at": F.current_timestamp().cast("timestamp_ntz")}) \
-                .write.mode("append").parquet(f"{root}/ledger")
+            close_open_runs(spark, inputs.state, root)
             raise
-    state = spark.read.parquet(f"{root}/state")
+    ledger, state = (read_if_there(spark, f"{root}/{name}") for name in ("ledger", "state"))
+    ledger = inputs.ledger.limit(0).select(*LEDGER_FIELDS) if ledger is None else latest_ledger(ledger)
+    if state is None:
+        return SyncOutput(root, None, inputs.target.select(*WAREHOUSE_FIELDS), ledger,
+                          spark.createDataFrame([], COMMITTED_STATE_SCHEMA))
     snapshot = state.orderBy(F.desc("committed_at")).first()["snapshot"]
-    return SyncOutput(root, snapshot, spark.read.parquet(snapshot).select(*WAREHOUSE_FIELDS),
-                      latest_ledger(spark.read.parquet(f"{root}/ledger")), state)
+    return SyncOutput(root, snapshot, spark.read.parquet(snapshot).select(*WAREHOUSE_FIELDS), ledger, state)
+
+
+def close_open_runs(spark: SparkSession, state: DataFrame, root: str) -> None:
+    """Close the runs that the ledger still calls running as failed, with the committed cursor."""
+    ledger = read_if_there(spark, f"{root}/ledger")
+    if ledger is None:
+        return
+    left_open = latest_ledger(ledger).where("status = 'running'")
+    if left_open.isEmpty():
+        return
+    cursor = state.orderBy(F.desc("id")).limit(1).select(
+        F.concat_ws("|", "watermark_updated_at", "watermark_unique_key")).scalar()
+    left_open.withColumns({"status": F.lit("failed"), "watermark_after": cursor, "finished_at": utc_now()}) \
+        .coalesce(1).write.mode("append").parquet(f"{root}/ledger")
 
 
 def open_runs(spark: SparkSession, runs: list[Run]) -> DataFrame:

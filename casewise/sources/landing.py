@@ -3,6 +3,10 @@
 Pages are stored under ``run_id=<id>/page=<n>/``; writing a run and page again
 replaces that folder only (dynamic partition overwrite), so a retried fetch
 never leaves two copies.
+
+Expired runs are deleted by a mark beside the landing folder: from then on no reader sees
+their pages, while one that has begun finishes undisturbed. The marked folders can be
+removed by whoever runs the storage.
 """
 
 from __future__ import annotations
@@ -12,7 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.schema import LANDED_SCHEMA
+from casewise.schema import FEED_DELIVERY_ROW_SCHEMA, LANDED_SCHEMA
+from casewise.session import path_exists
 
 
 def land_pages(landed: DataFrame, landing_dir: str) -> None:
@@ -24,7 +29,37 @@ def land_pages(landed: DataFrame, landing_dir: str) -> None:
 
 
 def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(landing_dir).select(*LANDED_SCHEMA.fieldNames())
+    """All landed rows but those of deleted runs."""
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(landing_dir).select(*LANDED_SCHEMA.fieldNames())
+    if not path_exists(spark, f"{landing_dir}-deleted"):
+        return landed
+    return landed.join(spark.read.parquet(f"{landing_dir}-deleted").distinct(), "run_id", "left_anti")
+
+
+def delete_runs(runs: DataFrame, landing_dir: str) -> None:
+    """Delete the landed pages of ``runs`` (``run_id``)."""
+    runs.coalesce(1).write.mode("append").parquet(f"{landing_dir}-deleted")
+
+
+def land_deliveries(rows: DataFrame, files_dir: str) -> None:
+    """Write one file for each ``delivery_id``, in a folder named after it.
+
+    Landing a delivery again replaces its file. Each delivery is a page of limited size.
+    """
+    (rows.repartition("delivery_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 0)
+     .partitionBy("delivery_id").parquet(files_dir))
+
+
+def delivery_files(spark: SparkSession, files_dir: str, deliveries: DataFrame) -> DataFrame:
+    """What each delivery's file holds, read back; deliveries without rows have no file."""
+    manifest = deliveries.groupBy("delivery_id").agg(F.min(F.struct("run_id", "page", "attempt")).alias("d"))
+    files = spark.read.schema(FEED_DELIVERY_ROW_SCHEMA).parquet(files_dir).groupBy("delivery_id").agg(
+        F.count_distinct("_metadata.file_path").alias("n_files"), F.count("*").alias("n_rows"),
+        F.count_distinct("unique_key").alias("n_keys"))
+    zero = lambda name, kind: F.coalesce(name, F.lit(0)).cast(kind).alias(name)
+    return manifest.join(files, "delivery_id", "full").select(
+        "delivery_id", "d.run_id", "d.page", "d.attempt", zero("n_files", "int"), zero("n_rows", "long"), zero("n_keys", "long"))
 
 
 def landing_cutoff(now: dt.datetime, keep_days: int) -> str:
