@@ -17,7 +17,7 @@ from casewise.operators import enrich, feed, history, incidents, marts, merge, r
 from casewise.plans import backfill, build, outputs, refresh, repair, snapshot
 from casewise.plans.checks import QualityChecks
 from casewise.plans.layers import ModelLayers
-from casewise.plans.sync import SyncInputs, SyncOutput, SyncResult, compute_sync, run_incremental_sync
+from casewise.plans.sync import SyncInputs, SyncOutput, compute_sync, run_incremental_sync
 from casewise.schema import LEDGER_FIELDS
 from casewise.session import new_job_dir, stable_dir
 from casewise.sources import exports, landing, snapshots
@@ -245,19 +245,20 @@ def landed_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     return landing.delivery_files(spark, files_dir, _deliveries(spark, folder))
 
 
-def _sync(spark: SparkSession, folder: str, prune: bool = True) -> SyncResult:
-    return compute_sync(spark, SyncInputs.from_folder(spark, folder), prune=prune)
-
-
 def upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all pending runs without retention and write the merged table."""
     out = f"{new_job_dir(spark, 'upsert')}/warehouse"
-    _sync(spark, folder, prune=False).table.write.parquet(out)
+    compute_sync(spark, SyncInputs.from_folder(spark, folder), prune=False).table.write.parquet(out)
     return spark.read.parquet(out)
 
 
 def merge_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _sync(spark, folder).page_counts
+    """Keys new to the table and keys replaced, per page; only creation times are merged."""
+    deliveries = _deliveries(spark, folder)
+    pages = feed.dedupe_latest(feed.landed_rows(_feed(spark, folder), deliveries)).select(
+        "run_id", "page", "unique_key", "created_date")
+    plan = merge.plan_merge(_raw(spark, folder), pages, merge.pending_runs(deliveries))
+    return merge.page_counts(plan, pages, feed.stale_batch_gate(deliveries))
 
 
 def _synced(spark: SparkSession, folder: str) -> SyncOutput:

@@ -1,5 +1,8 @@
 """The set-based multi-run merge equals a page-by-page replay."""
 
+import datetime as dt
+from dataclasses import replace
+
 import pytest
 
 import replay
@@ -27,3 +30,15 @@ def test_merge_equals_replay(spark, data_dir, folder, prune):
         got_states = {r["run_id"]: r.asDict() for r in result.state_rows.collect()}
         for row in states:
             assert got_states[row["run_id"]] == row
+
+
+def test_many_runs_make_no_larger_plan(spark, data_dir):
+    """Nine years of daily runs, then the real ones: the table and the plan's length stay the same."""
+    inputs = SyncInputs.from_folder(spark, f"{data_dir}/sf0.001")
+    earlier = [(run.strftime("%Y%m%dT%H%M%SZ"),) for n in range(3_000) for run in [dt.datetime(2022, 1, 1) + dt.timedelta(days=n)]]
+    more = replace(inputs, deliveries=inputs.deliveries.unionByName(
+        spark.createDataFrame(earlier, "run_id string"), allowMissingColumns=True))
+    length = lambda result: len(result.table._jdf.queryExecution().optimizedPlan().toString())
+    few, many = compute_sync(spark, inputs), compute_sync(spark, more)
+    assert length(many) < length(few) * 1.1
+    assert sorted(map(tuple, many.table.collect())) == sorted(map(tuple, few.table.collect()))
