@@ -7,10 +7,13 @@ order-independent too: the load count adds the deliveries holding the key,
 the first load time is the clock of the smallest run, the last load time and
 run id come from the greatest run.
 
-Commits: every batch writes a new table folder and then appends one commit
-row (batch id, folders of the table and of the pairs applied). A batch id already committed is skipped, so a batch
-the engine replays after a failure is applied once. The stream checkpoint
-records the files consumed, so a restart neither loses nor repeats a batch.
+The table is kept in hash buckets of its keys. A batch reads and writes only the
+buckets that its keys fall into, in a new folder, and then appends one commit row that
+names the folder of every bucket. So a crash leaves the old buckets in force, and a
+batch costs what its keys touch, however large the table and long the stream. A batch
+id already committed is skipped, so a batch the engine replays after a failure is applied
+once. The stream checkpoint records the files consumed, so a restart neither loses nor
+repeats a batch.
 """
 
 from __future__ import annotations
@@ -25,7 +28,9 @@ from casewise.schema import FEED_DELIVERY_ROW_SCHEMA, KEYED_FIELDS, WAREHOUSE_FI
 from casewise.session import path_exists
 
 DATA_FIELDS = [f for f in KEYED_FIELDS if f != "unique_key"]
-COMMIT_SCHEMA = "batch_id long, table string, pairs string, committed_at timestamp_ntz"
+COMMIT_SCHEMA = "batch_id long, n_buckets int, folders map<int,string>, committed_at timestamp_ntz"
+PAIR_SCHEMA = "unique_key string, delivery_id long"
+FIRST_TABLE = -1
 _TIE_FIELDS = [f for f in DATA_FIELDS if f != "_sys_updated_at"]
 
 
@@ -77,42 +82,69 @@ def merge_batch(current: DataFrame, rows: DataFrame, new_pairs: DataFrame) -> Da
 
 
 class _Committer:
-    """foreachBatch sink: merge, write a new table folder, then commit."""
+    """foreachBatch sink: merge the buckets a batch touches, write them to a new folder, then commit."""
 
-    def __init__(self, spark: SparkSession, target: DataFrame, counted: DataFrame, root: str):
+    def __init__(self, spark: SparkSession, target: DataFrame, counted: DataFrame, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root
         self.counted = counted
         self.initial = target.select(*WAREHOUSE_FIELDS, F.lit(False).alias("_stream_new"))
+        #: Set by the first commit; a running stream keeps its number of buckets.
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def commits(self) -> list:
-        """The commit rows so far. Only a log that does not exist yet is empty; any
-        other trouble with reading it must stop the stream, or data would be lost."""
+    def committed(self) -> tuple[int | None, dict[int, str]]:
+        """The last batch committed and the folder of every bucket. Only a log that does not exist
+        yet is empty; any other trouble with reading it must stop the stream, or data would be lost."""
         if not path_exists(self.spark, f"{self.root}/commits"):
-            return []
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits").orderBy("batch_id").collect()
+            return None, {}
+        last = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits").orderBy(F.desc("batch_id")).first()
+        self.buckets = last["n_buckets"]
+        return last["batch_id"], last["folders"]
+
+    def read(self, kind: str, schema, folders: dict[int, str]) -> DataFrame:
+        paths = [f"{folder}/{kind}/bucket={bucket}" for bucket, folder in folders.items()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def write(self, kind: str, df: DataFrame, folder: str) -> None:
+        (self.in_bucket(df).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/{kind}"))
+
+    def in_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64("unique_key"), F.lit(self.buckets)).cast("int"))
+
+    def touched(self, df: DataFrame) -> list[int]:
+        """The buckets that hold the keys of ``df``; at most as many as there are buckets."""
+        return [row.bucket for row in self.in_bucket(df).select("bucket").distinct().collect()]
+
+    def commit(self, batch_id: int, folders: dict[int, str]) -> None:
+        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(batch_id, self.buckets, folders, stamp)], COMMIT_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
     def current(self) -> DataFrame:
-        done = self.commits()
-        return self.spark.read.parquet(done[-1]["table"]) if done else self.initial
+        last, folders = self.committed()
+        return self.initial if last is None else self.read("table", self.initial.schema, folders)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        done = self.commits()
-        if any(r["batch_id"] == batch_id for r in done):
+        last, folders = self.committed()
+        if last is None:
+            first = f"{self.root}/batches/first"
+            self.write("table", self.initial, first)
+            last, folders = FIRST_TABLE, dict.fromkeys(self.touched(self.initial), first)
+            self.commit(last, folders)
+        if batch_id <= last:
             return
         rows = batch.join(self.counted, "delivery_id")
+        touched = self.touched(rows)
+        old = {bucket: folder for bucket, folder in folders.items() if bucket in touched}
         pairs = rows.select("unique_key", "delivery_id").distinct()
-        if done:
-            earlier = self.spark.read.parquet(*(r["pairs"] for r in done))
-            pairs = pairs.join(earlier, ["unique_key", "delivery_id"], "left_anti")
-        applied = f"{self.root}/pairs/batch-{batch_id:09d}"
-        pairs.write.mode("overwrite").parquet(applied)
-        merged = merge_batch(self.current(), rows, self.spark.read.schema(pairs.schema).parquet(applied))
-        table = f"{self.root}/tables/batch-{batch_id:09d}"
-        merged.write.mode("overwrite").parquet(table)
-        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(batch_id, table, applied, stamp)], COMMIT_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        # The first table has no deliveries yet.
+        applied = self.read("pairs", PAIR_SCHEMA, {b: f for b, f in old.items() if not f.endswith("/first")})
+        folder = f"{self.root}/batches/{batch_id:09d}"
+        if touched:
+            new = pairs.join(applied, ["unique_key", "delivery_id"], "left_anti")
+            self.write("table", merge_batch(self.read("table", self.initial.schema, old), rows, new), folder)
+            self.write("pairs", applied.union(pairs).distinct(), folder)
+        self.commit(batch_id, folders | dict.fromkeys(touched, folder))
 
 
 def single_file_glob(path: str) -> str:

@@ -81,3 +81,24 @@ def test_an_unreadable_commit_log_stops_the_stream(spark, data_dir, tmp_path):
     target = read_table(spark, f"{data_dir}/sf0.001", "warehouse_requests")
     with pytest.raises(Exception):
         streaming_sync._Committer(spark, target, target, str(tmp_path)).current().count()
+
+
+def test_a_small_batch_leaves_most_buckets_alone(spark, data_dir, tmp_path):
+    path = f"{data_dir}/sf0.001"
+    counted = streaming_sync.feed.counted_deliveries(read_table(spark, path, "feed_deliveries")).select("delivery_id", "run_id")
+    committer = streaming_sync._Committer(spark, read_table(spark, path, "warehouse_requests"), counted, str(tmp_path), buckets=12)
+    rows = read_table(spark, path, "feed_rows").join(counted.select("delivery_id"), "delivery_id", "left_semi")
+    keys = [r.unique_key for r in rows.select("unique_key").distinct().orderBy("unique_key").limit(2).collect()]
+    committer(rows.where(rows.unique_key.isin(keys)), 0)
+    _, folders = committer.committed()
+    moved = [bucket for bucket, folder in folders.items() if not folder.endswith("/first")]
+    assert len(folders) == 12 and 1 <= len(moved) <= 2
+    # A batch that stops before its commit changes nothing.
+    before = sorted(map(tuple, committer.current().select(*CHECKED).collect()))
+    commit, committer.commit = committer.commit, lambda *_: None
+    committer(rows, 1)
+    assert sorted(map(tuple, committer.current().select(*CHECKED).collect())) == before
+    committer.commit = commit
+    committer(rows, 1)
+    whole = _run(spark, path, f"{path}/feed_rows.parquet", str(tmp_path / "whole"))
+    assert sorted(map(tuple, committer.current().select(*CHECKED).collect())) == sorted(map(tuple, whole.select(*CHECKED).collect()))
