@@ -17,6 +17,8 @@ from casewise.llm.common import stored
 SKETCH_BITS = 10
 #: Estimates this far around the threshold, as a share of it, are replaced by exact counts.
 NEAR = 0.25
+#: Left off around a line: spaces, tabs and what other line ends leave behind.
+SPACES = " \t\r\v\f\u00a0\u2028\u3000\ufeff"
 LINE = ["line_hash", "line_check"]
 TEXT = ["__text_hash", "__text_check"]
 
@@ -30,7 +32,7 @@ def text_lines(docs: DataFrame, site: str) -> DataFrame:
     """Every line that is not blank: its hashes, site, document and position."""
     return (text_key(docs.select("doc_id", "text", F.col(site).cast("string").alias("site")))
             .select("doc_id", "site", *TEXT, F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .withColumn("line", F.trim("line"))
+            .withColumn("line", F.btrim("line", F.lit(SPACES)))
             .where(F.col("line").rlike(r"(?U)\S"))
             .select("doc_id", "site", *TEXT, "at", F.xxhash64("line").alias(LINE[0]), F.hash("line").alias(LINE[1])))
 
@@ -51,7 +53,7 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """``docs`` with the lines in ``text`` removed that at least ``min_sites`` sites share.
 
-    Adds ``lines_removed``. Lines are compared without spaces around them. Their length does not
+    Adds ``lines_removed``. Lines are compared without white space around them. Their length does not
     matter, only blank ones always stay. Rows without a site do not add to a spread but lose
     shared lines too. Null texts stay null; a text may become empty. Rows that repeat both id and
     text are treated alike.

@@ -30,8 +30,6 @@ BATCH_CHARS = 1_000_000
 PENALTY = 2.0
 STEPS = 30
 SETTLED = 2e-3
-#: A language with a smaller share of a document is taken as noise.
-LEAST_SHARE = 0.03
 
 
 @cache
@@ -116,12 +114,10 @@ class Grams:
 def fitted(grams: Grams, share: np.ndarray) -> np.ndarray:
     """The most likely proportions of each text, starting from ``share``; zeros stay zero."""
     share, moving = share.copy(), np.arange(grams.texts)
-    for step in range(STEPS):
+    for _ in range(STEPS):
         part = grams.chance * share[moving][grams.owner]
         part /= np.maximum(part.sum(axis=1, keepdims=True), 1e-30)
         new = np.stack([grams.sums(c) for c in part.T], axis=1)
-        if step:
-            new[new < LEAST_SHARE * new.sum(axis=1, keepdims=True)] = 0
         new /= new.sum(axis=1, keepdims=True)
         still = (np.abs(new - share[moving]).max(axis=1) > SETTLED) & (new.max(axis=1) < 1)
         share[moving] = new

@@ -1,5 +1,9 @@
 """Language mixtures: held-out accuracy on the given documents, and made-up odd texts."""
 
+from itertools import chain, combinations
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from casewise.llm import languages
@@ -35,3 +39,26 @@ def test_held_out_accuracy(spark, data_dir):
     found = languages.identify(docs, model).select("doc_id", F.try_element_at("languages", F.lit(1))["lang"].alias("best"))
     right = held.join(found, "doc_id").agg(F.avg((F.col("lang") == F.col("best")).cast("int"))).first()[0]
     assert right > 0.95
+
+
+def test_small_shares_are_judged_by_the_penalty_alone(documents):
+    """Mixtures against a search of all sets of languages, with plain expectation-maximisation."""
+    model = languages.learn(documents(*[(i, " ".join([t] * 300), lang, None) for i, (lang, t) in enumerate(SAMPLES.items())]))
+
+    def slow(text):
+        bins, _ = languages.trigrams([text])
+        best = None
+        for chosen in chain.from_iterable(combinations(range(4), n) for n in range(1, 5)):
+            share, chance = np.full(len(chosen), 1 / len(chosen)), model.chance[bins][:, chosen].astype(float)
+            for _ in range(300):
+                part = chance * share
+                share = (part / part.sum(axis=1, keepdims=True)).mean(axis=0)
+            value = np.log(chance @ share).sum() - languages.PENALTY * np.log(len(bins) + 1) * len(chosen)
+            best = max(best or (value, ()), (value, tuple(zip((model.names[c] for c in chosen), share))))
+        return dict(best[1])
+
+    texts = [f"{SAMPLES['en']} " * 150 + f"{SAMPLES['de']} " * 4, f"{SAMPLES['fr']} " * 5 + f"{SAMPLES['es']} " * 3, SAMPLES["de"], "night"]
+    for text, found in zip(texts, languages.shares(texts, model)):
+        expected = slow(text)
+        assert {model.names[i]: s for i, s in enumerate(found) if s} == pytest.approx(expected, abs=0.03)
+    assert 0 < slow(texts[0])["de"] < 0.03
