@@ -29,3 +29,10 @@ def test_language_stage_judges_each_row_by_its_own_text(spark, documents):
         docs = documents(*[(i, text, lang, site) for i, text, _, site in rows])
         kept = corpus_pipeline.known_language(spark, docs, "").collect()
         assert sorted(r.text for r in kept) == ["a text without an id", "the first of two"]
+
+
+def test_one_row_stays_of_repeated_ids_and_rows(spark, documents):
+    text = "twelve plain words that stand for a page which was copied again and again"
+    rows = [(7, text), (7, text), (None, text), (7, "another text under the same id that is not at all alike"), (None, None), (None, "")]
+    kept = corpus_pipeline.without_near_duplicates(spark, documents(*[(i, t, None, None) for i, t in rows]), "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (7, rows[3][1]), (7, text)]
