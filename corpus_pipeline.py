@@ -38,11 +38,14 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Documents without an id stay: nothing names the one to keep.
+    Rows are told apart by number, so one row also stays of several with the same id or without one.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
-    first = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("first"))
-    return docs.join(first.where("NOT first"), "doc_id", "left_anti").select(*COLUMNS)
+    rows = stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), shingle_words=3, max_distance=3)
+    named = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+    first = named.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row")
+    return rows.join(first, "row", "left_semi").select(*COLUMNS)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
