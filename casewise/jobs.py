@@ -15,7 +15,7 @@ from casewise import config
 from casewise.functions.timezone import utc_now
 from casewise.operators import enrich, feed, history, incidents, marts, merge, reconcile, reports, staging
 from casewise.plans import backfill, build, outputs, refresh, repair, snapshot
-from casewise.plans.checks import QualityChecks
+from casewise.plans.checks import CHECKED_COLUMNS, QualityChecks
 from casewise.plans.layers import ModelLayers
 from casewise.plans.sync import SyncInputs, SyncOutput, compute_sync, run_incremental_sync
 from casewise.schema import LEDGER_FIELDS
@@ -347,6 +347,10 @@ def reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary
 
 
+def content_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.content_diff(_raw(spark, folder), read_table(spark, folder, "source_requests"))
+
+
 def post_sync_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the synced table with the source's keys, in the window of the latest run."""
     out = _synced(spark, folder)
@@ -379,8 +383,8 @@ def backlog_history(spark: SparkSession, folder: str) -> DataFrame:
 # Quality checks.
 
 def checks(spark: SparkSession, folder: str) -> QualityChecks:
-    """The checks over one folder; the staged rows are kept for their several passes."""
-    return QualityChecks(layers(spark, folder).persist(), read_table(spark, folder, "extract_runs"),
+    """The checks over one folder; what they read of the staged rows is kept for their several passes."""
+    return QualityChecks(layers(spark, folder).persist(CHECKED_COLUMNS), read_table(spark, folder, "extract_runs"),
                          read_table(spark, folder, "source_keys"))
 
 
@@ -476,7 +480,7 @@ def model_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_export(spark: SparkSession, folder: str) -> DataFrame:
-    c = checks(spark, folder)
+    c = QualityChecks(layers(spark, folder), read_table(spark, folder, "extract_runs"), read_table(spark, folder, "source_keys"))
     return outputs.export_datasets(spark, c, new_job_dir(spark, "export"))
 
 

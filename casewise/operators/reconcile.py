@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from casewise import config
 from casewise.functions.parse import safe_timestamp
+from casewise.schema import KEYED_FIELDS
 
 MISSING = "missing_in_warehouse"
 EXTRA = "extra_in_warehouse"
@@ -97,3 +98,25 @@ def daily_count_diff_all(warehouse: DataFrame, source_keys: DataFrame, window_st
            .agg(F.count(F.lit(1)).alias("s")))
     return wh.join(src, "day", "full_outer").select(
         "day", (F.coalesce("w", F.lit(0)) - F.coalesce("s", F.lit(0))).alias("difference"))
+
+
+def content_diff(warehouse: DataFrame, source: DataFrame) -> DataFrame:
+    """The fields in which requests held by both sides differ, one row each.
+
+    Texts are compared exactly; NULL equals NULL only. ``same_version`` tells that no newer
+    version explains the difference. Keys and 64-bit checksums of the contents meet first, so
+    the fields themselves are only moved for requests that differ.
+    """
+    fields = [f for f in KEYED_FIELDS if f != "unique_key"]
+    # A checksum skips NULLs, so their places are added to it.
+    nulls = F.concat(*[F.col(f).isNull().cast("string") for f in fields])
+    checksum = F.xxhash64(nulls, *fields)
+    differing = (warehouse.select("unique_key", checksum.alias("w")).join(source.select("unique_key", checksum.alias("s")), "unique_key")
+                 .where("w != s").select("unique_key").distinct())
+    side = lambda df, name: df.join(differing, "unique_key", "left_semi").select("unique_key", F.struct(*fields).alias(name))
+    w, s = F.col("w"), F.col("s")
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), w[f].alias("warehouse_value"), s[f].alias("source_value")) for f in fields])
+    unlike = F.filter(pairs, lambda p: ~p["warehouse_value"].eqNullSafe(p["source_value"]))
+    return side(warehouse, "w").join(side(source, "s"), "unique_key").select(
+        "unique_key", F.explode(unlike).alias("d"), w["_sys_updated_at"].eqNullSafe(s["_sys_updated_at"]).alias("same_version")
+    ).select("unique_key", "d.*", "same_version")

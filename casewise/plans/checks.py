@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from casewise.operators import quality, reconcile
 from casewise.plans.layers import ModelLayers
 
+#: The staged columns that the checks, and the layers below them, read.
+CHECKED_COLUMNS = ["unique_key", "created_at", "created_at_utc", "closed_at_utc", "has_invalid_closed_date", "status", "borough",
+                   "complaint_type", "published_at_utc", "source_updated_at_utc", "_last_run_id", "_load_count"]
+
 
 @dataclass(eq=False)
 class QualityChecks:

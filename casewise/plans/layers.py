@@ -26,11 +26,12 @@ class ModelLayers:
     def staged(self) -> DataFrame:
         return staging.staged_requests(self.raw, self.zone)
 
-    def persist(self) -> "ModelLayers":
+    def persist(self, columns: list[str] | None = None) -> "ModelLayers":
         """Keep the staged rows (memory, spilling to disk) for jobs that read
-        them many times, such as a build with its constraints or the report."""
+        them many times, such as a build with its constraints or the report.
+        With ``columns``, only these are parsed and kept; the layers then lack the others."""
         if not self.staged.storageLevel.useMemory and not self.staged.storageLevel.useDisk:
-            self.__dict__["staged"] = self.staged.persist()
+            self.__dict__["staged"] = self.staged.select(*(columns or self.staged.columns)).persist()
         return self
 
     @cached_property

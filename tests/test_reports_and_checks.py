@@ -162,6 +162,19 @@ def test_reconciliation_of_keys_and_days(spark):
     assert (row.days_compared, row.days_with_difference) == (3, 2)
 
 
+def test_fields_that_differ(spark):
+    ours = warehouse(spark, request("same", at(1)), request("texts", at(1), descriptor="Café", borough="", agency=None),
+                     request("moved", at(1), descriptor=None, latitude="x"), request("newer", at(1), at(2)), request("only here", at(1)))
+    theirs = warehouse(spark, request("same", at(1)), request("texts", at(1), descriptor="Cafe\u0301", borough=None, agency=None),
+                       request("moved", at(1), descriptor="x", latitude=None), request("newer", at(1), at(2), _sys_updated_at=utc(2)),
+                       request("only there", at(1)))
+    created = at(1)[:19] + ".000Z"
+    assert set(tuples(reconcile.content_diff(ours, theirs))) == {
+        ("texts", "descriptor", "Café", "Cafe\u0301", True), ("texts", "borough", "", None, True),
+        ("moved", "descriptor", None, "x", True), ("moved", "latitude", "x", None, True),
+        ("newer", "_sys_updated_at", created, utc(2), False)}
+
+
 # Feed handling.
 
 def test_projection_has_the_feed_fields_as_text(spark):
