@@ -221,11 +221,23 @@ def redelivery_count(spark: SparkSession, folder: str) -> DataFrame:
                                  feed.stale_batch_gate(deliveries))
 
 
+def _landed(spark: SparkSession, folder: str) -> str:
+    """Land every used delivery under a new landing folder."""
+    landing_dir, deliveries = f"{new_job_dir(spark, 'landing')}/landing", _deliveries(spark, folder)
+    landing.land_pages(feed.landed_rows(_feed(spark, folder), deliveries), landing_dir, feed.used_deliveries(deliveries))
+    return landing_dir
+
+
 def landing_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Land every used delivery under a new landing folder and read it back."""
-    landing_dir = f"{new_job_dir(spark, 'landing')}/landing"
-    landing.land_pages(feed.landed_rows(_feed(spark, folder), _deliveries(spark, folder)), landing_dir)
-    return landing.read_landed(spark, landing_dir)
+    """Land every used delivery and read it back."""
+    return landing.read_landed(spark, _landed(spark, folder))
+
+
+def landing_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite landed pages into few large files; return all rows, each with its ``file``."""
+    landing_dir = _landed(spark, folder)
+    landing.compact(spark, landing_dir)
+    return landing.read_landed(spark, landing_dir, "_metadata.file_path").withColumnRenamed("file_path", "file")
 
 
 def landing_prune(spark: SparkSession, folder: str, now: dt.datetime = JOB_NOW,

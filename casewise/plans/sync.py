@@ -248,7 +248,7 @@ def apply_runs(spark: SparkSession, inputs: SyncInputs, runs: list[Run], root: s
                prune: bool, now: dt.datetime | None) -> None:
     """Land and merge the runs; the state rows, written after the table, commit it."""
     landing_dir = f"{root}/landing"
-    landing.land_pages(feed.landed_rows(inputs.rows, inputs.deliveries), landing_dir)
+    landing.land_pages(feed.landed_rows(inputs.rows, inputs.deliveries), landing_dir, feed.used_deliveries(inputs.deliveries))
     landed = landing.read_landed(spark, landing_dir).join(
         merge.runs_frame(spark, runs).select("run_id"), "run_id", "left_semi")
     result = compute_sync(spark, inputs, landed=landed, prune=prune, checkpoint=True)

@@ -1,39 +1,63 @@
 """The landing zone: fetched pages stored before deduplication.
 
-Pages are stored under ``run_id=<id>/page=<n>/``; writing a run and page again
-replaces that folder only (dynamic partition overwrite), so a retried fetch
-never leaves two copies.
+Every landing writes its pages to a folder of its own, many pages to a file, and then notes
+in an index which run and page it holds. Readers take each page from the landing noted last.
+So a page landed again, even without rows, replaces its earlier copy alone, a landing that
+breaks off is never seen, and the number of files follows the number of rows, not of pages.
 
 Expired runs are deleted by a mark beside the landing folder: from then on no reader sees
-their pages, while one that has begun finishes undisturbed. The marked folders can be
-removed by whoever runs the storage.
+their pages, while one that has begun finishes undisturbed. The marked and replaced files
+can be removed by whoever runs the storage.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from casewise.schema import FEED_DELIVERY_ROW_SCHEMA, LANDED_SCHEMA
 from casewise.session import path_exists
 
+PAGE = ["run_id", "page"]
+INDEX_SCHEMA = "run_id string, page int, landing string, landed_at timestamp"
+FILE_ROWS = 100_000
 
-def land_pages(landed: DataFrame, landing_dir: str) -> None:
-    (landed.repartition("run_id", "page")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id", "page")
-     .parquet(landing_dir))
 
+def land_pages(landed: DataFrame, landing_dir: str, pages: DataFrame | None = None) -> None:
+    """Store rows by run and page, a run's pages in files of about ``FILE_ROWS`` rows.
 
-def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """All landed rows but those of deleted runs."""
-    landed = spark.read.schema(LANDED_SCHEMA).parquet(landing_dir).select(*LANDED_SCHEMA.fieldNames())
-    if not path_exists(spark, f"{landing_dir}-deleted"):
-        return landed
-    return landed.join(spark.read.parquet(f"{landing_dir}-deleted").distinct(), "run_id", "left_anti")
+    ``pages`` names the pages fetched, if some of them may have no rows.
+    """
+    landing = uuid.uuid4().hex
+    sizes = landed.groupBy(*PAGE).agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("run_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    files = sizes.select(*PAGE, F.floor(F.coalesce(F.sum("n").over(earlier), F.lit(0)) / FILE_ROWS).alias("file"))
+    (landed.join(files, PAGE).repartition("run_id", "file").drop("file")
+     .write.partitionBy("run_id").parquet(f"{landing_dir}/pages/landing={landing}"))
+    (landed if pages is None else pages).select(*PAGE).distinct().select(
+        *PAGE, F.lit(landing).alias("landing"), F.current_timestamp().alias("landed_at")
+    ).coalesce(1).write.mode("append").parquet(f"{landing_dir}/index")
+
+
+def read_landed(spark: SparkSession, landing_dir: str, *extra: str) -> DataFrame:
+    """All landed rows but those of deleted runs; ``extra`` names more columns, such as ``_metadata.file_path``."""
+    index = spark.read.schema(INDEX_SCHEMA).parquet(f"{landing_dir}/index").groupBy(*PAGE).agg(
+        F.max_by("landing", F.struct("landed_at", "landing")).alias("landing"))
+    if path_exists(spark, f"{landing_dir}-deleted"):
+        index = index.join(spark.read.parquet(f"{landing_dir}-deleted").distinct(), "run_id", "left_anti")
+    fields = LANDED_SCHEMA.fieldNames()
+    rows = spark.read.schema(StructType([*LANDED_SCHEMA, StructField("landing", StringType())])).parquet(f"{landing_dir}/pages")
+    return rows.select(*fields, "landing", *extra).join(index, [*PAGE, "landing"], "left_semi").drop("landing")
+
+
+def compact(spark: SparkSession, landing_dir: str) -> None:
+    """Land all current pages again, together, so that those of many small landings share files."""
+    rows = read_landed(spark, landing_dir)
+    land_pages(rows, landing_dir)
 
 
 def delete_runs(runs: DataFrame, landing_dir: str) -> None:

@@ -25,7 +25,8 @@ EMPTY_RESULTS = [
     "backlog_by_agency", "daily_chart_series", "resolution_long", "backlog_top_agencies", "complete_days",
     "volume_anomalies", "key_diff", "daily_count_diff", "dedupe_latest", "merge_counts", "cursor_advance",
     "run_ledger", "keyset_batches", "expect_unique", "expect_grain_unique", "expect_volume_reconciles",
-    "expect_backlog_reconciles", "json_feed_scan",
+    "expect_backlog_reconciles", "json_feed_scan", "landing_sink", "landing_compact", "landed_feed_files",
+    "incremental_sync", "incident_groups", "status_history", "upsert_merge",
 ]
 
 

@@ -4,10 +4,11 @@ import datetime as dt
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from casewise import jobs
 from casewise.plans.sync import SyncInputs, open_runs, run_incremental_sync
-from casewise.operators import merge
+from casewise.operators import feed, merge
 from casewise.session import stable_dir
 from casewise.sources import landing
 from casewise.sources.tables import read_table
@@ -98,3 +99,26 @@ def test_the_nightly_job_goes_on_from_its_own_state(spark, own_folder):
     first = spark.read.parquet(f"{root}/sync/state").count()
     second = jobs.nightly_refresh(spark, own_folder).collect()
     assert second and spark.read.parquet(f"{root}/sync/state").count() == first
+
+
+def test_a_landed_page_is_replaced_alone(spark, own_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "FILE_ROWS", 300)
+    landing_dir = str(tmp_path / "landing")
+    rows = feed.landed_rows(*(read_table(spark, own_folder, name) for name in ("feed_rows", "feed_deliveries"))).persist()
+    held = lambda df: sorted(map(str, df.collect()))
+    pages = [tuple(r) for r in rows.select("run_id", "page").distinct().orderBy("run_id", "page").collect()]
+    for run, page in pages[:3]:
+        landing.land_pages(rows.where((F.col("run_id") == run) & (F.col("page") == page)), landing_dir)
+    for _ in range(2):
+        landing.land_pages(rows, landing_dir)
+        landing.compact(spark, landing_dir)
+        assert held(landing.read_landed(spark, landing_dir)) == held(rows)
+    found = landing.read_landed(spark, landing_dir, "_metadata.file_path")
+    assert found.groupBy("run_id", "page").agg(F.count_distinct("file_path").alias("n")).where("n > 1").isEmpty()
+    for r in found.groupBy("run_id").agg(F.count_distinct("file_path").alias("files"), F.count("*").alias("n")).collect():
+        assert r.files <= 1 + r.n / 300
+    # A page fetched again without rows leaves none of its old ones.
+    run, page = pages[0]
+    gone = (F.col("run_id") == run) & (F.col("page") == page)
+    landing.land_pages(rows.limit(0), landing_dir, rows.where(gone))
+    assert held(landing.read_landed(spark, landing_dir)) == held(rows.where(~gone))
