@@ -46,9 +46,10 @@ def land_pages(landed: DataFrame, landing_dir: str, pages: DataFrame | None = No
 def read_landed(spark: SparkSession, landing_dir: str, *extra: str) -> DataFrame:
     """All landed rows but those of deleted runs; ``extra`` names more columns, such as ``_metadata.file_path``."""
     index = spark.read.schema(INDEX_SCHEMA).parquet(f"{landing_dir}/index").groupBy(*PAGE).agg(
-        F.max_by("landing", F.struct("landed_at", "landing")).alias("landing"))
+        F.max(F.struct("landed_at", "landing")).alias("last")).select(*PAGE, "last.*")
     if path_exists(spark, f"{landing_dir}-deleted"):
-        index = index.join(spark.read.parquet(f"{landing_dir}-deleted").distinct(), "run_id", "left_anti")
+        deleted = spark.read.parquet(f"{landing_dir}-deleted").groupBy("run_id").agg(F.max("deleted_at").alias("deleted_at"))
+        index = index.join(deleted, "run_id", "left").where("deleted_at IS NULL OR landed_at > deleted_at")
     fields = LANDED_SCHEMA.fieldNames()
     rows = spark.read.schema(StructType([*LANDED_SCHEMA, StructField("landing", StringType())])).parquet(f"{landing_dir}/pages")
     return rows.select(*fields, "landing", *extra).join(index, [*PAGE, "landing"], "left_semi").drop("landing")
@@ -61,8 +62,8 @@ def compact(spark: SparkSession, landing_dir: str) -> None:
 
 
 def delete_runs(runs: DataFrame, landing_dir: str) -> None:
-    """Delete the landed pages of ``runs`` (``run_id``)."""
-    runs.coalesce(1).write.mode("append").parquet(f"{landing_dir}-deleted")
+    """Delete the pages of ``runs`` (``run_id``) landed so far; a run landed later is there again."""
+    runs.select("run_id", F.current_timestamp().alias("deleted_at")).coalesce(1).write.mode("append").parquet(f"{landing_dir}-deleted")
 
 
 def land_deliveries(rows: DataFrame, files_dir: str) -> None:

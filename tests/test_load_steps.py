@@ -52,6 +52,9 @@ def test_deleted_runs_are_gone_for_readers(spark, own_folder):
     assert first in {r.run_id for r in jobs.landing_prune(spark, own_folder, now=now).collect()}
     after = {r.run_id for r in landing.read_landed(spark, landing_dir).select("run_id").distinct().collect()}
     assert after == {run for run in before if merge.run_clock(run) >= now - dt.timedelta(days=7)} != before
+    rows = feed.landed_rows(*(read_table(spark, own_folder, name) for name in ("feed_rows", "feed_deliveries")))
+    landing.land_pages(rows, landing_dir)
+    assert {r.run_id for r in landing.read_landed(spark, landing_dir).select("run_id").distinct().collect()} == before
 
 
 def test_the_jobs_share_one_state(spark, own_folder):
