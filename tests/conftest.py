@@ -7,7 +7,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from casewise import build_session  # noqa: E402
+from casewise import build_session
 
 
 @pytest.fixture(scope="session")
