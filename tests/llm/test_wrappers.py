@@ -34,10 +34,15 @@ def test_odd_pages(spark):
 
 
 def test_expression_has_slots_repeats_and_options():
-    pages = ["<h1>A</h1><p>x</p><p>y</p><i>same</i>", "<h1>B</h1><hr><div>only here</div><p>z</p><i>same</i>"]
-    one, two = (wrappers.page_wrapper(wrappers.blocks(p)) for p in pages)
-    assert wrappers.aligned(one, two).expression() == "h1(#) div(only here)? p(#)+ (same)"
-    assert wrappers.Wrapper.load(one.dump()) == one
+    pages = [f"<h1>{i}</h1>" + "<div>only here</div>" * (i == 1) + f"<p>a{i}</p><p>Same</p><p>b{i}</p><p>c{i}</p><i>end</i>"
+             for i in range(4)]
+    streams = [wrappers.tokens(wrappers.blocks(p)) for p in pages]
+    whole = wrappers.inferred(streams)
+    assert whole.expression() == "h1(#) div(#)? p(#) p(=) p(#)+ (=)"
+    assert wrappers.Wrapper.load(whole.dump()) == whole
+    assert wrappers.inferred(streams[::-1]) == whole
+    twice = wrappers.met([whole, whole])
+    assert (twice.pages, twice.expression()) == (8, whole.expression())
 
 
 def texts(spark, *pages):
@@ -62,3 +67,51 @@ def test_pages_unlike_the_others_of_their_host(spark):
 def test_a_block_of_one_page_is_no_template(spark):
     pages = [f"<div>Same</div><p>Text {i}</p>" + "<blockquote>Only here</blockquote>" * (i == 2) for i in range(4)]
     assert texts(spark, *pages) == ["Text 0", "Text 1", "Text 2\n\nOnly here", "Text 3"]
+
+
+def test_a_story_in_the_main_part_beside_other_articles(spark):
+    page = ("<main><h1>Title {0}</h1><p>The story of day {0} is long.</p></main>"
+            "<article class=teaser>Another story that is quite a bit longer than the one above, told in short {0}</article>")
+    unnamed = "<main><p>The story of day {0} is long.</p><article>Read {0}</article></main>"
+    assert texts(spark, page.format(1), unnamed.format(2)) == [
+        "Title 1\n\nThe story of day 1 is long.", "The story of day 2 is long."]
+
+
+def test_reader_comments_in_articles_of_their_own(spark):
+    comment = "<article class=comment><p>I do not agree with any of this, and I shall say so at length.</article>"
+    inside = "<article><p>Text {0}</p>" + comment.replace(" class=comment", "") + "</article>"
+    assert texts(spark, "<article><p>Text 0</p></article>" + comment, inside.format(1)) == ["Text 0", "Text 1"]
+
+
+def test_a_notice_between_the_paragraphs_of_every_article(spark):
+    pages = [f"<article><h1>Title {i}</h1><p>First paragraph of text {i}, long enough.</p><p>Sign up for our newsletter</p>"
+             f"<p>Last paragraph of text {i}, as long.</p></article>" for i in range(5)]
+    assert texts(spark, *pages) == [
+        f"Title {i}\n\nFirst paragraph of text {i}, long enough.\n\nLast paragraph of text {i}, as long." for i in range(5)]
+
+
+def test_copies_of_an_article_and_lines_that_some_share_stay(spark):
+    copies = ["<article><h1>Title</h1><p>The same text on each page</p></article>"] * 5
+    assert texts(spark, *copies) == ["Title\n\nThe same text on each page"] * 5
+    shared = [f"<article><p>Text {i} of many</p>" + "<p>Indeed.</p>" * (i % 2) + "</article>" for i in range(8)]
+    assert texts(spark, *shared) == [f"Text {i} of many" + "\n\nIndeed." * (i % 2) for i in range(8)]
+
+
+def test_headers_and_sections_of_the_article_stay(spark):
+    page = ("<header>Site</header><article>{}<section class='share-price'>Shares fell {}</section>"
+            "<div class='share-buttons'>Tell a friend</div><div class=relatedPosts>More</div></article>")
+    assert texts(spark, page.format("<header><h1>Title</h1></header>", 1),
+                 page.format("<div class=entry-header>Title</div>", 2)) == ["Title\n\nShares fell 1", "Title\n\nShares fell 2"]
+
+
+def test_several_layouts_on_one_host(spark):
+    story = "<div class=top>Daily News</div><div class=text><p>Story {0} begins</p><p>and {0} ends</p></div><div class=low>© News</div>"
+    gallery = "<div class=top>Daily News</div><ul><li>Picture {0}</li></ul><div class=low>© News</div>"
+    pages = [(gallery if i % 3 else story).format(i) for i in range(9)]
+    assert texts(spark, *pages) == [f"Picture {i}" if i % 3 else f"Story {i} begins\n\nand {i} ends" for i in range(9)]
+
+
+def test_a_large_host_is_aligned_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(wrappers, "PAGES_TOGETHER", 20)
+    pages = [f"<div>Top</div><p>Text {i}</p><p>Subscribe now</p><p>Rest {i}</p>" for i in range(200)]
+    assert texts(spark, *pages) == [f"Text {i}\n\nRest {i}" for i in range(200)]
