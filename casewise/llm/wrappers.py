@@ -351,11 +351,14 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         wrapper = met([Wrapper.load(w) for w in rows["wrapper"].to_pylist()])
         return pa.table({"host": rows["host"][:1], "wrapper": [wrapper.dump()]})
 
-    sizes = pages.groupBy("host").agg(F.ceil(F.count("*") / PAGES_TOGETHER).alias("parts"))
+    large = pages.groupBy("host").count().where(F.col("count") > PAGES_TOGETHER).select(
+        "host", F.ceil(F.col("count") / PAGES_TOGETHER).alias("parts"))
     streams = pages.select("host", "html").mapInArrow(
         read, "host string, path array<string>, mark array<long>, linked array<boolean>")
-    found = (streams.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("path", "mark"), "parts")).drop("parts")
-             .groupBy("host", "part").applyInArrow(lambda rows: infer(rows), "host string, part long, wrapper string"))
+    part = F.pmod(F.xxhash64("path", "mark"), F.coalesce("parts", F.lit(1)))
+    # Without the repartition, the join's partitions by host alone would serve the groups too.
+    found = (streams.join(stored(large, "large-hosts"), "host", "left").withColumn("part", part).drop("parts")
+             .repartition("host", "part").groupBy("host", "part").applyInArrow(lambda rows: infer(rows), "host string, part long, wrapper string"))
     found = found.groupBy("host", F.floor(F.col("part") / 1000)).applyInArrow(
         lambda rows: meet(rows), "host string, wrapper string")
     return found.groupBy("host").applyInArrow(lambda rows: meet(rows), "host string, wrapper string")
