@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from casewise import config
 from casewise.functions.timezone import utc_now
-from casewise.operators import enrich, feed, history, incidents, marts, merge, reconcile, reports, staging
-from casewise.plans import backfill, build, outputs, refresh, repair, snapshot
+from casewise.operators import (
+    enrich, feed, history, incidents, marts, merge, nowcast, reconcile, reports, staging, survival)
+from casewise.plans import backfill, build, outputs, refresh, repair, snapshot, upkeep
 from casewise.plans.checks import CHECKED_COLUMNS, QualityChecks
 from casewise.plans.layers import ModelLayers
 from casewise.plans.sync import SyncInputs, SyncOutput, compute_sync, run_incremental_sync
@@ -392,6 +393,21 @@ def backlog_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.backlog_history(layers(spark, folder).enriched)
 
 
+def resolution_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each agency's requests are still open after each day, by recent and open ones too."""
+    return survival.resolution_survival(layers(spark, folder).enriched)
+
+
+def close_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each open request is to be closed within a week; the low ones are stuck."""
+    return survival.close_forecast(layers(spark, folder).enriched)
+
+
+def volume_nowcast(spark: SparkSession, folder: str) -> DataFrame:
+    """The final request count to expect of days that are still filling in."""
+    return nowcast.volume_nowcast(read_table(spark, folder, "source_requests"))
+
+
 # Quality checks.
 
 def checks(spark: SparkSession, folder: str) -> QualityChecks:
@@ -500,6 +516,14 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.nightly_refresh(spark, folder, stable_dir(spark, "nightly", folder))
 
 
+def mart_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """The marts built from the warehouse, then brought up to date with what a backfill changed."""
+    root = new_job_dir(spark, "upkeep")
+    upkeep.start(spark, _raw(spark, folder), root)
+    loaded = window_backfill(spark, folder)
+    return upkeep.mart_rows(spark, upkeep.keep_up(spark, _raw(spark, folder), loaded, BACKFILL_RUN_ID, root))
+
+
 def window_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch the window again, or only what changed, as the stored state asks for."""
     result = backfill.window_backfill(

@@ -47,16 +47,18 @@ def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(INF)), c)
 
 
-def resolution_time(cohort: DataFrame, rollup_label: str = config.ROLLUP_LABEL) -> DataFrame:
+def resolution_time(cohort: DataFrame, rollup_label: str = config.ROLLUP_LABEL, times: Column | int = 1) -> DataFrame:
     """Per (agency, type) and per agency: counts, and median and p90 of the hours.
 
+    Each row of the cohort stands for ``times`` requests.
+
     Requests are first counted per distinct duration, which spreads large groups over
     the cluster. A quantile is then the first duration whose running count reaches its
     rank, so no task holds the values of a group in memory.
     """
     keys = ["agency", "complaint_type", "is_rollup"]
     per_type = cohort.groupBy("agency", "complaint_type", "hours").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("is_open")).alias("closed"))
+        F.sum(F.lit(times)).alias("n"), F.sum(F.when(F.col("is_open"), 0).otherwise(times)).alias("closed"))
     per_type = per_type.withColumn("is_rollup", F.lit(False))
     per_agency = per_type.groupBy("agency", "hours").agg(F.sum("n").alias("n"), F.sum("closed").alias("closed"))
     counted = per_type.unionByName(
@@ -102,12 +104,13 @@ def age_bucket(enriched: DataFrame) -> DataFrame:
     )
 
 
-def backlog_aging(enriched: DataFrame) -> DataFrame:
+def backlog_aging(enriched: DataFrame, times: Column | int = 1) -> DataFrame:
+    """Open requests by agency, type and age; each row stands for ``times`` requests."""
     return (
         enriched.where("is_open")
         .withColumn("bucket_order", bucket_order(F.col("open_age_days")))
         .groupBy("agency", "complaint_type", "bucket_order")
-        .agg(F.count(F.lit(1)).alias("n_open"), F.max("open_age_days").alias("max_age_days"))
+        .agg(F.sum(F.lit(times)).alias("n_open"), F.max("open_age_days").alias("max_age_days"))
         .select("agency", "complaint_type", "bucket_order",
                 bucket_label(F.col("bucket_order")).alias("age_bucket"), "n_open", "max_age_days")
     )
