@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from casewise.schema import FEED_DELIVERY_ROW_SCHEMA, LANDED_SCHEMA
-from casewise.session import path_exists
+from casewise.session import path_exists, stored
 
 PAGE = ["run_id", "page"]
 INDEX_SCHEMA = "run_id string, page int, landing string, landed_at timestamp"
@@ -35,7 +35,8 @@ def land_pages(landed: DataFrame, landing_dir: str, pages: DataFrame | None = No
     landing = uuid.uuid4().hex
     sizes = landed.groupBy(*PAGE).agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("run_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    files = sizes.select(*PAGE, F.floor(F.coalesce(F.sum("n").over(earlier), F.lit(0)) / FILE_ROWS).alias("file"))
+    # Stored, the list is known to be small, so the rows move once only: to their files.
+    files = stored(sizes.select(*PAGE, F.floor(F.coalesce(F.sum("n").over(earlier), F.lit(0)) / FILE_ROWS).alias("file")), "landing-files")
     (landed.join(files, PAGE).repartition("run_id", "file").drop("file")
      .write.partitionBy("run_id").parquet(f"{landing_dir}/pages/landing={landing}"))
     (landed if pages is None else pages).select(*PAGE).distinct().select(
@@ -48,8 +49,8 @@ def read_landed(spark: SparkSession, landing_dir: str, *extra: str) -> DataFrame
     index = spark.read.schema(INDEX_SCHEMA).parquet(f"{landing_dir}/index").groupBy(*PAGE).agg(
         F.max(F.struct("landed_at", "landing")).alias("last")).select(*PAGE, "last.*")
     if path_exists(spark, f"{landing_dir}-deleted"):
-        deleted = spark.read.parquet(f"{landing_dir}-deleted").groupBy("run_id").agg(F.max("deleted_at").alias("deleted_at"))
-        index = index.join(deleted, "run_id", "left").where("deleted_at IS NULL OR landed_at > deleted_at")
+        deleted = spark.read.parquet(f"{landing_dir}-deleted").groupBy(F.col("run_id").alias("_run")).agg(F.max("deleted_at").alias("deleted_at"))
+        index = index.join(deleted, F.expr("run_id = _run AND landed_at <= deleted_at"), "left_anti")
     fields = LANDED_SCHEMA.fieldNames()
     rows = spark.read.schema(StructType([*LANDED_SCHEMA, StructField("landing", StringType())])).parquet(f"{landing_dir}/pages")
     return rows.select(*fields, "landing", *extra).join(index, [*PAGE, "landing"], "left_semi").drop("landing")
