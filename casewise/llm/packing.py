@@ -10,8 +10,8 @@ and each group has the whole range of lengths.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
-from tokenizers.normalizers import Sequence
 from tokenizers.pre_tokenizers import ByteLevel
 
 from casewise.llm.common import by_size, stored, utf8
@@ -30,6 +29,8 @@ BATCH_CHARS = 500_000
 REMEMBERED = 900_000
 #: Words given to the tokenizer at a time; its own results take much memory.
 CALL_WORDS = 2_000
+#: The first character after the Latin letters that no tokenizer changes or splits.
+LATIN_END = 0x250
 
 
 class WordTokenizer:
@@ -42,12 +43,12 @@ class WordTokenizer:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         # Normalising and splitting leave a word of small Latin letters as it is, and take
-        # longer than its merges.
-        self.merges = Tokenizer.from_str(tokenizer.to_str())
-        self.merges.normalizer = Sequence([])
-        self.merges.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        # longer than its merges. So such words go to the model alone, as it writes their bytes.
+        self.model = tokenizer.model
+        byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.written = {ord(c): byte_level.pre_tokenize_str(c)[0][0] for c in map(chr, range(LATIN_END)) if c.isalpha()}
         probe = ["abc", "éß", "internationalisation"]
-        self.splits = self.plain(probe) != self.plain(probe, self.merges)
+        self.splits = self.plain(probe) != [self.merged(word) for word in probe]
         self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
         self.lowers = self.plain(["Ab"]) == self.plain(["ab"])
         self.apart = self.plain(["ab", "."]) == [self.plain(["ab."])[0][:-4], self.plain(["ab."])[0][-4:]]
@@ -55,17 +56,23 @@ class WordTokenizer:
             raise ValueError("the tokenizer keeps white space or joins words")
         self.known: dict[bytes, bytes] = {}
 
-    def plain(self, texts: list[str], by: Tokenizer | None = None) -> list[bytes]:
-        encode = (by or self.tokenizer).encode_batch_fast
+    def plain(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for i in range(0, len(texts), CALL_WORDS)
-                for e in encode(texts[i:i + CALL_WORDS], add_special_tokens=False)]
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + CALL_WORDS], add_special_tokens=False)]
+
+    def merged(self, word: str) -> bytes:
+        ids = [token.id for token in self.model.tokenize(word.translate(self.written))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def learn(self, new: list[bytes]) -> None:
         texts = [w.decode("utf-8", "surrogatepass") for w in new]
-        small = [not self.splits and t.isalpha() and t.islower() and max(t) < "\u0250" for t in texts]
-        for kind, by in ((True, self.merges), (False, self.tokenizer)):
-            self.known.update(zip(compress(new, (s == kind for s in small)),
-                                  self.plain([t for t, s in zip(texts, small) if s == kind], by)))
+        others = []
+        for word, text in zip(new, texts):
+            if not self.splits and text.isalpha() and text.islower() and (text.isascii() or ord(max(text)) < LATIN_END):
+                self.known[word] = self.merged(text)
+            else:
+                others.append((word, text))
+        self.known.update(zip([word for word, _ in others], self.plain([text for _, text in others])))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
@@ -75,7 +82,7 @@ class WordTokenizer:
         for raw in map(utf8, texts):
             lower = raw.lower() if self.lowers else raw
             cut.append((raw if any(s in lower for s in self.special) else lower).split())
-        new = {w for w in set().union(*cut) if w not in self.known}
+        new = set().union(*cut).difference(self.known)
         # A word with a full stop or comma at its end is the word and that mark.
         ended = {w for w in new if self.apart and w[-1:] in b".," and w[-2:-1].isalpha()}
         bare = new - ended | {w[:-1] for w in ended} | {w[-1:] for w in ended}

@@ -27,6 +27,17 @@ def test_pieces_hold_the_tokenizers_ids(documents, path):
         assert {r.doc_tokens for r in own} == {len(ids)} and all(r.length == len(r.ids) // 4 <= 100 for r in own)
 
 
+def test_latin_words_need_the_model_only(path, monkeypatch):
+    library = Tokenizer.from_file(path)
+    tokenizer, passed = packing.WordTokenizer(library), []
+    plain = tokenizer.plain
+    monkeypatch.setattr(tokenizer, "plain", lambda texts: passed.extend(texts) or plain(texts))
+    text = "Straße école, internationalisation. ŵord ÿ ɏ 7th日"
+    (ids,) = tokenizer.encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert set(passed) == {",", ".", "7th日"}
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     lengths = np.random.default_rng(2).integers(1, 65, 500)
     free, expected = [], []
