@@ -25,6 +25,7 @@ from casewise.session import path_exists, stored
 PAGE = ["run_id", "page"]
 INDEX_SCHEMA = "run_id string, page int, landing string, landed_at timestamp"
 FILE_ROWS = 100_000
+DELIVERY_FOLDERS = 64
 
 
 def land_pages(landed: DataFrame, landing_dir: str, pages: DataFrame | None = None) -> None:
@@ -70,11 +71,14 @@ def delete_runs(runs: DataFrame, landing_dir: str) -> None:
 def land_deliveries(rows: DataFrame, files_dir: str) -> None:
     """Write one file for each ``delivery_id``, in a folder named after it.
 
+    These folders are dealt into ``DELIVERY_FOLDERS`` others, each written by one task. Readers
+    list those side by side; for a single long list of folders Spark starts a task for each.
     Landing a delivery again replaces its file. Each delivery is a page of limited size.
     """
-    (rows.repartition("delivery_id")
+    folder = F.pmod(F.xxhash64("delivery_id"), F.lit(DELIVERY_FOLDERS)).cast("int")
+    (rows.withColumn("folder", folder).repartitionById(DELIVERY_FOLDERS, "folder")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 0)
-     .partitionBy("delivery_id").parquet(files_dir))
+     .partitionBy("folder", "delivery_id").parquet(files_dir))
 
 
 def delivery_files(spark: SparkSession, files_dir: str, deliveries: DataFrame) -> DataFrame:

@@ -43,6 +43,17 @@ def test_one_file_per_delivery_and_a_stream_over_them(spark, own_folder):
     assert replayed == whole
 
 
+def test_delivery_files_lie_in_a_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "DELIVERY_FOLDERS", 3)
+    rows = spark.range(24).select((F.col("id") % 12).alias("delivery_id"), F.col("id").cast("string").alias("unique_key"))
+    for part in (rows, rows.where("delivery_id = 5")):
+        landing.land_deliveries(part, str(tmp_path / "files"))
+    assert len(list((tmp_path / "files").glob("*=*"))) <= 3
+    files = list((tmp_path / "files").rglob("*.parquet"))
+    assert len(files) == len({file.parent.name for file in files}) == 12
+    assert spark.read.parquet(str(tmp_path / "files")).count() == 24
+
+
 def test_deleted_runs_are_gone_for_readers(spark, own_folder):
     jobs.incremental_sync(spark, own_folder)
     landing_dir = f"{stable_dir(spark, 'sync', own_folder)}/landing"
